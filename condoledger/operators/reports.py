@@ -298,6 +298,40 @@ def condominium_summary(
     return summary_from_balances(unit_balances(_portfolio_ledger(tables, keys, grain)))
 
 
+def condominium_summary_approx(
+    tables: BillingTables, keys: DataFrame, relative_sd: float = 0.01
+) -> DataFrame:
+    """Condominium summary with unit counts from HyperLogLog++ sketches.
+
+    One aggregation level instead of two: counts and amounts stay exact,
+    the two distinct unit counts are estimated with relative standard
+    deviation ``relative_sd``.
+    """
+    ledger = _portfolio_ledger(tables, keys, "joined")
+    opened = is_open()
+    diff = raw_difference()
+    summary = ledger.groupBy("Resumo").agg(
+        F.approx_count_distinct("NumLoja", relative_sd).alias("Total_Unidades"),
+        F.approx_count_distinct(F.when(opened, F.col("NumLoja")), relative_sd).alias(
+            "Unidades_Inadimplentes"
+        ),
+        F.count_if(paid()).alias("Boletos_Pagos"),
+        F.count_if(opened).alias("Boletos_Em_Aberto"),
+        money_sum(F.when(paid(), F.col("ValorPagamento"))).alias("Valor_Total_Pago"),
+        money_sum(F.when(opened, F.col("Valor"))).alias("Valor_Total_Em_Aberto"),
+        money_sum(F.when(paid() & (diff > 0), diff)).alias("Total_Juros_Recebidos"),
+    )
+    return (
+        summary.withColumn(
+            "Perc_Inadimplencia",
+            percent_ties_even(F.col("Unidades_Inadimplentes"), F.col("Total_Unidades")),
+        )
+        .withColumnRenamed("Resumo", "Condominio")
+        .orderBy(F.desc("Valor_Total_Em_Aberto"), "Condominio")
+        .select(*SUMMARY_COLUMNS)
+    )
+
+
 def delinquent_units(
     tables: BillingTables,
     keys: DataFrame,

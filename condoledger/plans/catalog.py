@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from condoledger.operators import matching, reports
+from condoledger.operators import analytics, matching, quality, reports
 from condoledger.operators.ledger import billing_ledger as _billing_ledger
+from condoledger.operators.ledger import distinct_ledger
 from condoledger.sources.control import active_keys, control_keys
 from condoledger.sources.control import slug_collisions as _slug_collisions
 from condoledger.sources.tables import read_billing_tables, read_table
@@ -127,3 +128,114 @@ def portfolio_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def portfolio_overview(spark: SparkSession, root: str) -> DataFrame:
     return reports.portfolio_overview(portfolio_totals(spark, root))
+
+
+def condominium_summary_approx(spark: SparkSession, root: str) -> DataFrame:
+    return reports.condominium_summary_approx(_tables(spark, root), _keys(spark, root))
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def _distinct_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return distinct_ledger(_tables(spark, root))
+
+
+def monthly_collections(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.monthly_collections(_distinct_ledger(spark, root))
+
+
+def open_by_reference_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.open_by_reference_month(_distinct_ledger(spark, root))
+
+
+def delinquency_aging(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.delinquency_aging(_distinct_ledger(spark, root)).orderBy(
+        "IDCond", "NumLoja"
+    )
+
+
+def top_delinquent_units(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_delinquent_units(analytics.delinquency_aging(_distinct_ledger(spark, root)))
+
+
+def worst_condominiums(spark: SparkSession, root: str) -> DataFrame:
+    tables = _tables(spark, root)
+    return analytics.worst_condominiums(distinct_ledger(tables), tables.condominios)
+
+
+def chronic_delinquent_units(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.chronic_delinquent_units(_distinct_ledger(spark, root))
+
+
+def late_payment_stats(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.late_payment_stats(_distinct_ledger(spark, root))
+
+
+def collection_rate_by_due_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.collection_rate_by_due_month(_distinct_ledger(spark, root))
+
+
+def open_balance_history(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.open_balance_history(_distinct_ledger(spark, root))
+
+
+def unit_payment_profile(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.unit_payment_profile(_distinct_ledger(spark, root))
+
+
+def open_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.open_amount_quantiles(analytics.delinquency_aging(_distinct_ledger(spark, root)))
+
+
+def days_late_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.days_late_quantiles(_distinct_ledger(spark, root))
+
+
+# ------------------------------------------------------------- data quality
+
+
+def invoices_without_account_line(spark: SparkSession, root: str) -> DataFrame:
+    return quality.invoices_without_account_line(
+        read_table(spark, root, "boleto"), read_table(spark, root, "contas")
+    )
+
+
+def orphan_account_lines(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return quality.orphan_account_lines(t.contas, t.boleto, t.condominios, t.lojas)
+
+
+def duplicate_account_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_account_lines(read_table(spark, root, "contas"))
+
+
+def unmatched_control_entries(spark: SparkSession, root: str) -> DataFrame:
+    keys = _keys(spark, root)
+    matches = matching.name_matches(read_table(spark, root, "condominios"), keys)
+    return quality.unmatched_control_entries(keys, matches)
+
+
+def namesake_condominiums(spark: SparkSession, root: str) -> DataFrame:
+    return quality.namesake_condominiums(read_table(spark, root, "condominios"))
+
+
+def payment_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return quality.payment_anomalies(read_table(spark, root, "boleto"))
+
+
+def duplicate_invoices(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_invoices(read_table(spark, root, "boleto"))
+
+
+def reference_month_formats(spark: SparkSession, root: str) -> DataFrame:
+    return quality.reference_month_formats(read_table(spark, root, "boleto"))
+
+
+def status_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return quality.status_distribution(read_table(spark, root, "boleto"))
+
+
+def units_without_invoices(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return quality.units_without_invoices(t.lojas, t.contas, t.condominios)
