@@ -11,15 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from condoledger.operators import analytics, matching, quality, reports
+from condoledger.functions import rules
+from condoledger.operators import analytics, changes, matching, quality, reports
 from condoledger.operators.ledger import billing_ledger as _billing_ledger
 from condoledger.operators.ledger import distinct_ledger
+from condoledger.plans.sinks import write_invoice_table
+from condoledger.schema import BillingTables
+from condoledger.session import fresh_work_dir
 from condoledger.sources.control import active_keys, control_keys
 from condoledger.sources.control import slug_collisions as _slug_collisions
 from condoledger.sources.tables import read_billing_tables, read_table
-from condoledger.functions import rules
-from condoledger.schema import BillingTables
-from pyspark.sql import functions as F
 
 
 def _tables(spark: SparkSession, root: str) -> BillingTables:
@@ -239,3 +240,45 @@ def status_distribution(spark: SparkSession, root: str) -> DataFrame:
 def units_without_invoices(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return quality.units_without_invoices(t.lojas, t.contas, t.condominios)
+
+
+# -------------------------------------------------------------- change feed
+
+
+def _changes(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "boleto_changes")
+
+
+def change_feed_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return changes.dedup_changes(_changes(spark, root)).orderBy("change_seq")
+
+
+def invoice_versions(spark: SparkSession, root: str) -> DataFrame:
+    return changes.invoice_versions(_changes(spark, root)).orderBy("NossoNumCNAB", "change_seq")
+
+
+def boleto_changes_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the feed into the extract and write the current invoice table."""
+    merged = changes.merge_changes(read_table(spark, root, "boleto"), _changes(spark, root))
+    return write_invoice_table(spark, merged, fresh_work_dir(spark, "merged_boleto"))
+
+
+def snapshot_feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return changes.snapshot_feed_reconciliation(read_table(spark, root, "boleto"), _changes(spark, root))
+
+
+def change_feed_lateness(spark: SparkSession, root: str) -> DataFrame:
+    return changes.change_feed_lateness(_changes(spark, root))
+
+
+def _merged_tables(spark: SparkSession, root: str) -> BillingTables:
+    tables = _tables(spark, root)
+    return tables.replace_boleto(changes.merge_changes(tables.boleto, _changes(spark, root)))
+
+
+def condominium_summary_after_changes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.condominium_summary(_merged_tables(spark, root), _keys(spark, root))
+
+
+def delinquent_units_after_changes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.delinquent_units(_merged_tables(spark, root), _keys(spark, root))
