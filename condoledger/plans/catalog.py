@@ -9,6 +9,9 @@ jobs, which write their outputs under the session's shared folder.
 
 from __future__ import annotations
 
+import os
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from condoledger.functions import rules
@@ -21,6 +24,7 @@ from condoledger.session import fresh_work_dir
 from condoledger.sources.control import active_keys, control_keys
 from condoledger.sources.control import slug_collisions as _slug_collisions
 from condoledger.sources.tables import read_billing_tables, read_table
+from condoledger.streaming import feeds
 
 
 def _tables(spark: SparkSession, root: str) -> BillingTables:
@@ -282,3 +286,46 @@ def condominium_summary_after_changes(spark: SparkSession, root: str) -> DataFra
 
 def delinquent_units_after_changes(spark: SparkSession, root: str) -> DataFrame:
     return reports.delinquent_units(_merged_tables(spark, root), _keys(spark, root))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _feed(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    path = os.path.join(root, "boleto_changes.parquet")
+    if os.path.isdir(path):
+        return feeds.change_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
+    return feeds.change_stream(spark, root, "boleto_changes.parquet", max_files_per_trigger)
+
+
+def daily_collections_stream(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_work_dir(spark, "daily_collections")
+    output = posixpath.join(work, "table")
+    feeds.run_daily_collections(_feed(spark, root), output, posixpath.join(work, "checkpoint"))
+    return feeds.read_daily_collections(spark, output)
+
+
+def boleto_changes_stream_merge(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_work_dir(spark, "invoice_merge")
+    log = posixpath.join(work, "change_log")
+    feeds.run_merge_stream(_feed(spark, root), log, posixpath.join(work, "checkpoint"))
+    current = feeds.current_invoices(spark, read_table(spark, root, "boleto"), log)
+    return write_invoice_table(spark, current, posixpath.join(work, "invoices"))
+
+
+def open_balance_stream(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_work_dir(spark, "open_balance")
+    updates = posixpath.join(work, "updates")
+    feeds.run_open_balance_stream(
+        _feed(spark, root), read_table(spark, root, "contas"), updates, posixpath.join(work, "checkpoint")
+    )
+    return feeds.read_open_balances(spark, updates)
+
+
+def overdue_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_work_dir(spark, "overdue_alerts")
+    output = posixpath.join(work, "alerts")
+    feeds.run_overdue_alerts(
+        _feed(spark, root), read_table(spark, root, "contas"), output, posixpath.join(work, "checkpoint")
+    )
+    return feeds.read_overdue_alerts(spark, output)
