@@ -112,8 +112,11 @@ def detail_rows(
     )
 
 
-def format_detail(rows: DataFrame, order: bool = True) -> DataFrame:
-    """The detail report's columns, dates rendered dd/MM/yyyy, in report order."""
+def format_detail(rows: DataFrame, order: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The detail report's columns, dates rendered dd/MM/yyyy, in report order.
+
+    ``carry`` names extra columns of ``rows`` kept after the report columns.
+    """
     if order:
         rows = rows.orderBy("report_key", "NumLoja", "DataVencimento", "NossoNumCNAB")
     return rows.select(
@@ -129,6 +132,7 @@ def format_detail(rows: DataFrame, order: bool = True) -> DataFrame:
         "DifValor",
         "TipoDif",
         "Status",
+        *carry,
     )
 
 
@@ -217,7 +221,7 @@ def report_stats(keys: DataFrame, rows: DataFrame, summary: DataFrame) -> DataFr
 # ------------------------------------------------- portfolio, per unit
 
 
-def _portfolio_ledger(
+def portfolio_ledger(
     tables: BillingTables, keys: DataFrame, grain: str, invoice_filter=None
 ) -> DataFrame:
     """Ledger rows of the condominiums whose name equals an active key."""
@@ -295,7 +299,7 @@ def condominium_summary(
     tables: BillingTables, keys: DataFrame, grain: str = "joined"
 ) -> DataFrame:
     """Per selected condominium name: units, delinquency, counts and amounts."""
-    return summary_from_balances(unit_balances(_portfolio_ledger(tables, keys, grain)))
+    return summary_from_balances(unit_balances(portfolio_ledger(tables, keys, grain)))
 
 
 def condominium_summary_approx(
@@ -307,7 +311,7 @@ def condominium_summary_approx(
     the two distinct unit counts are estimated with relative standard
     deviation ``relative_sd``.
     """
-    ledger = _portfolio_ledger(tables, keys, "joined")
+    ledger = portfolio_ledger(tables, keys, "joined")
     opened = is_open()
     diff = raw_difference()
     summary = ledger.groupBy("Resumo").agg(
@@ -339,7 +343,7 @@ def delinquent_units(
     parse_months: bool = False,
 ) -> DataFrame:
     """Units with open invoices in the selected condominiums."""
-    ledger = _portfolio_ledger(tables, keys, grain, invoice_filter=is_open())
+    ledger = portfolio_ledger(tables, keys, grain, invoice_filter=is_open())
     return delinquents_from_balances(unit_balances(ledger, parse_months))
 
 

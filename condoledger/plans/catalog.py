@@ -9,6 +9,7 @@ jobs, which write their outputs under the session's shared folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import posixpath
 
@@ -18,9 +19,10 @@ from condoledger.functions import rules
 from condoledger.operators import analytics, changes, matching, quality, reports
 from condoledger.operators.ledger import billing_ledger as _billing_ledger
 from condoledger.operators.ledger import distinct_ledger
+from condoledger.plans import jobs
 from condoledger.plans.sinks import write_invoice_table
 from condoledger.schema import BillingTables
-from condoledger.session import fresh_work_dir
+from condoledger.session import fresh_work_dir, work_dir
 from condoledger.sources.control import active_keys, control_keys
 from condoledger.sources.control import slug_collisions as _slug_collisions
 from condoledger.sources.tables import read_billing_tables, read_table
@@ -329,3 +331,66 @@ def overdue_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
         _feed(spark, root), read_table(spark, root, "contas"), output, posixpath.join(work, "checkpoint")
     )
     return feeds.read_overdue_alerts(spark, output)
+
+
+# --------------------------------------------------------------------- jobs
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
+def _control(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "control_list")
+
+
+def billing_tables_load(spark: SparkSession, root: str) -> DataFrame:
+    """Land this run's snapshot of the four billing tables."""
+    _, manifest = jobs.land_snapshot(
+        spark, _tables(spark, root), work_dir(spark, "snapshots"), jobs.run_id_of(_now())
+    )
+    return manifest.orderBy("table")
+
+
+def individual_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_individual_reports(
+        spark, _tables(spark, root), _control(spark, root), fresh_work_dir(spark, "reports"),
+        jobs.run_id_of(_now()),
+    )
+
+
+def individual_reports_restart(spark: SparkSession, root: str) -> DataFrame:
+    """Run the per-entry reports twice under one stamp; the rerun replaces the first."""
+    tables, control = _tables(spark, root), _control(spark, root)
+    output, run_id = fresh_work_dir(spark, "reports"), jobs.run_id_of(_now())
+    jobs.run_individual_reports(spark, tables, control, output, run_id).count()
+    return jobs.run_individual_reports(spark, tables, control, output, run_id)
+
+
+def consolidated_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_consolidated_report(
+        spark, _tables(spark, root), _control(spark, root), fresh_work_dir(spark, "reports"),
+        jobs.run_id_of(_now()),
+    )
+
+
+def detail_export_job(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_detail_export(
+        spark, _tables(spark, root), _control(spark, root), fresh_work_dir(spark, "exports"),
+        jobs.run_id_of(_now()),
+    )
+
+
+def weekly_reports_run(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_weekly(
+        spark, _tables(spark, root), _control(spark, root), fresh_work_dir(spark, "reports"), _now()
+    )
+
+
+def output_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Write today's per-entry and portfolio reports, then audit the day."""
+    tables, control = _tables(spark, root), _control(spark, root)
+    output, when = fresh_work_dir(spark, "reports"), _now()
+    jobs.run_individual_reports(spark, tables, control, output, jobs.run_id_of(when)).count()
+    jobs.run_consolidated_report(spark, tables, control, output, jobs.run_id_of(when)).count()
+    return jobs.audit_outputs(spark, output, when.strftime("%Y%m%d"))
