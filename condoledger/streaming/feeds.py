@@ -341,17 +341,26 @@ def _alert(number, seq, due_ms, value, at_ms) -> pd.DataFrame:
 
 
 def _overdue_alerts(key, pdfs, state: GroupState):
-    """Per invoice: alert once when event time passes the due date of an open invoice."""
+    """Per invoice: alert once when event time passes the due date of an open invoice.
+
+    An alert is due when the watermark is past the due date of the latest
+    known version and that version is open. The check runs before new data
+    is applied, so whether a due alert fires in a batch of its own or in the
+    batch that brings the next change gives the same alerts.
+    """
     (number,) = key
     watermark = state.getCurrentWatermarkMs()
+    old = state.get if state.exists else None
+    if old is not None:
+        seq, is_open, due_ms, value, alerted = old
+        if is_open and not alerted and due_ms is not None and watermark > due_ms:
+            alerted = True
+            old = (seq, is_open, due_ms, value, alerted)
+            state.update(old)
+            yield _alert(number, seq, due_ms, value, watermark)
     if state.hasTimedOut:
-        seq, is_open, due_ms, value, alerted = state.get
-        if is_open and not alerted and due_ms is not None:
-            state.update((seq, is_open, due_ms, value, True))
-            yield _alert(number, seq, due_ms, value, max(watermark, due_ms))
         return
     best = _latest_row(pdfs)
-    old = state.get if state.exists else None
     if best is None or (old is not None and int(best["change_seq"]) <= old[0]):
         return
     alerted = bool(old[4]) if old is not None else False
@@ -360,15 +369,13 @@ def _overdue_alerts(key, pdfs, state: GroupState):
     value = None if pd.isna(best["Valor"]) else best["Valor"]
     is_open = _is_open(best)
     seq = int(best["change_seq"])
-    if is_open and not alerted and due_ms is not None:
-        if due_ms < watermark:
-            state.update((seq, is_open, due_ms, value, True))
-            yield _alert(number, seq, due_ms, value, watermark)
-            return
-        state.update((seq, is_open, due_ms, value, alerted))
-        state.setTimeoutTimestamp(due_ms + 1)
+    if is_open and not alerted and due_ms is not None and watermark > due_ms:
+        state.update((seq, is_open, due_ms, value, True))
+        yield _alert(number, seq, due_ms, value, watermark)
         return
     state.update((seq, is_open, due_ms, value, alerted))
+    if is_open and not alerted and due_ms is not None:
+        state.setTimeoutTimestamp(due_ms)
 
 
 def overdue_alerts(changes: DataFrame, contas: DataFrame, lateness: str = "20 days") -> DataFrame:
