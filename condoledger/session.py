@@ -14,13 +14,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the reports expect: adaptive execution re-plans joins and
-# coalesces partitions at runtime and splits skewed join partitions.
+# Settings the reports expect: adaptive execution re-plans joins from
+# runtime sizes, coalesces small partitions and splits skewed join
+# partitions. Compressed Parquet understates a table's in-memory size
+# several times over; the compression factor corrects the planner's
+# estimate so that only tables that are small in memory get broadcast.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.sources.fileCompressionFactor": "8.0",
 }
 
 
