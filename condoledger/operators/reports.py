@@ -91,25 +91,40 @@ DELINQUENT_COLUMNS = [
 # ---------------------------------------------------------------- detail
 
 
+DETAIL_ORDER = ["report_key", "NumLoja", "DataVencimento", "NossoNumCNAB"]
+
+
 def detail_rows(
-    tables: BillingTables, matches: DataFrame, by_identity: bool = False
+    tables: BillingTables,
+    matches: DataFrame,
+    by_identity: bool = False,
+    ordered: bool = False,
 ) -> DataFrame:
     """De-duplicated, classified detail rows with raw dates, per report key.
 
     ``matches`` holds (report_key, IDCond, Resumo). Rows are settled or open
     ledger rows, one per distinct (key, name, unit, seven invoice columns),
     plus the condominium id when ``by_identity``.
+
+    ``ordered`` returns the rows in report order with a single shuffle: the
+    rows are range-partitioned on the report order, which also clusters every
+    duplicate into one partition, so de-duplication and sorting need no
+    further exchange. The order ends in the invoice number, so no single
+    entry or unit forms a partition of its own.
     """
     selection = matches.select("report_key", "IDCond", "Resumo")
     ledger = billing_ledger(tables, condos=selection, invoice_filter=settled() | is_open())
     keys = ["report_key", "Resumo", "NumLoja"] + (["IDCond"] if by_identity else [])
-    return (
-        ledger.select(*keys, *BOLETO_COLUMNS)
-        .distinct()
+    rows = ledger.select(*keys, *BOLETO_COLUMNS)
+    if ordered:
+        rows = rows.repartitionByRange(*DETAIL_ORDER)
+    rows = (
+        rows.distinct()
         .withColumn("DifValor", dif_valor())
         .withColumn("TipoDif", tipo_dif())
         .withColumn("Status", status_label())
     )
+    return rows.sortWithinPartitions(*DETAIL_ORDER) if ordered else rows
 
 
 def format_detail(rows: DataFrame, order: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -118,7 +133,7 @@ def format_detail(rows: DataFrame, order: bool = True, carry: tuple[str, ...] =
     ``carry`` names extra columns of ``rows`` kept after the report columns.
     """
     if order:
-        rows = rows.orderBy("report_key", "NumLoja", "DataVencimento", "NossoNumCNAB")
+        rows = rows.orderBy(*DETAIL_ORDER)
     return rows.select(
         "report_key",
         F.col("Resumo").alias("Condominio"),
@@ -140,7 +155,8 @@ def invoice_detail(
     tables: BillingTables, keys: DataFrame, match: str = "like"
 ) -> DataFrame:
     """Invoice detail for every active key; ``match`` is 'like' or 'exact'."""
-    return format_detail(detail_rows(tables, select_condos(tables, keys, match)))
+    rows = detail_rows(tables, select_condos(tables, keys, match), ordered=True)
+    return format_detail(rows, order=False)
 
 
 def select_condos(tables: BillingTables, keys: DataFrame, match: str) -> DataFrame:
