@@ -40,6 +40,7 @@ from condoledger.functions.rules import (
 )
 from condoledger.operators.ledger import billing_ledger
 from condoledger.operators.matching import exact_name_matches, name_matches
+from condoledger.operators.sizing import bounded_broadcast
 from condoledger.schema import (
     BOLETO_COLUMNS,
     KIND_EXACT,
@@ -112,7 +113,7 @@ def detail_rows(
     further exchange. The order ends in the invoice number, so no single
     entry or unit forms a partition of its own.
     """
-    selection = matches.select("report_key", "IDCond", "Resumo")
+    selection = bounded_broadcast(matches.select("report_key", "IDCond", "Resumo"))
     ledger = billing_ledger(tables, condos=selection, invoice_filter=settled() | is_open())
     keys = ["report_key", "Resumo", "NumLoja"] + (["IDCond"] if by_identity else [])
     rows = ledger.select(*keys, *BOLETO_COLUMNS)
@@ -243,8 +244,10 @@ def portfolio_ledger(
     """Ledger rows of the condominiums whose name equals an active key."""
     if grain not in ("joined", "invoice"):
         raise ValueError(f"grain must be 'joined' or 'invoice', not {grain!r}")
-    selection = exact_name_matches(tables.condominios, keys).select("IDCond", "Resumo")
-    ledger = billing_ledger(tables, condos=selection.distinct(), invoice_filter=invoice_filter)
+    selection = exact_name_matches(tables.condominios, keys).select("IDCond", "Resumo").distinct()
+    ledger = billing_ledger(
+        tables, condos=bounded_broadcast(selection), invoice_filter=invoice_filter
+    )
     rows = ledger.select("Resumo", "NumLoja", *BOLETO_COLUMNS)
     return rows.distinct() if grain == "invoice" else rows
 

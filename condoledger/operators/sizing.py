@@ -1,0 +1,25 @@
+"""Size-checked broadcast joins.
+
+A broadcast join avoids shuffling the large side, but only a side that is
+known to be small may be broadcast. Sides whose size the planner cannot
+estimate (results of joins, explodes and aggregations, such as the
+condominiums selected by the control list) are counted first: the count
+reads at most one row past the bound, and only a side within the bound gets
+the broadcast hint. A larger side is left to the planner, which shuffles it
+and lets adaptive execution split skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is broadcast: a few hundred bytes a row keeps
+# the broadcast well under executor memory.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
