@@ -53,21 +53,6 @@ from condoledger.schema import (
     BillingTables,
 )
 
-DETAIL_COLUMNS = [
-    "report_key",
-    "Condominio",
-    "Unidade",
-    "MesReferencia",
-    "DataVencimento",
-    "DataPagamento",
-    "NossoNumCNAB",
-    "Valor",
-    "ValorPagamento",
-    "DifValor",
-    "TipoDif",
-    "Status",
-]
-
 SUMMARY_COLUMNS = [
     "Condominio",
     "Total_Unidades",
@@ -80,15 +65,6 @@ SUMMARY_COLUMNS = [
     "Perc_Inadimplencia",
 ]
 
-DELINQUENT_COLUMNS = [
-    "Condominio",
-    "Unidade",
-    "Meses_Em_Aberto",
-    "Valor_Em_Aberto",
-    "Mes_Mais_Antigo",
-]
-
-
 # ---------------------------------------------------------------- detail
 
 

@@ -45,3 +45,21 @@ def test_scans_read_only_needed_columns(spark):
     plan = plan_of(catalog.monthly_collections(spark, data_dir("sf0.01")))
     lojas = [line for line in plan.splitlines() if "lojas.parquet" in line and "FileScan" in line]
     assert lojas and "ReadSchema: struct<IDCond:bigint,NumLoja:string>" in lojas[0]
+
+
+def test_selected_condominiums_are_broadcast_not_the_account_lines_shuffled(spark):
+    df = catalog.invoice_detail(spark, data_dir("sf0.01"))
+    df.collect()
+    plan = plan_of(df)
+    assert "hashpartitioning(IDCond" not in plan.split("AdaptiveSparkPlan isFinalPlan=true")[-1].split("+- == Initial Plan ==")[0]
+
+
+def test_bounded_broadcast_checks_the_row_count(spark):
+    from condoledger.operators.sizing import bounded_broadcast
+
+    small = bounded_broadcast(spark.range(10), max_rows=10)
+    large = bounded_broadcast(spark.range(11), max_rows=10)
+    joined_small = spark.range(100).join(small, "id")
+    joined_large = spark.range(100).join(large, "id")
+    assert "strategy=broadcast" in joined_small._jdf.queryExecution().analyzed().toString()
+    assert "strategy=broadcast" not in joined_large._jdf.queryExecution().analyzed().toString()
