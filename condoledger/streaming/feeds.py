@@ -22,10 +22,12 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+import sys
 from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +37,10 @@ from condoledger.functions.rules import cents
 from condoledger.operators.changes import OP_DELETE, OP_UPDATE, latest_changes, merge_changes
 from condoledger.schema import BOLETO_CHANGES, STATUS_OPEN
 
+# The per-invoice state functions below run in Python workers. They are
+# shipped by value, so executors need pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # ------------------------------------------------------------------ source
 
 
