@@ -4,7 +4,7 @@ Each check explains rows the reports silently drop, multiply or misread:
 invoices no account line reaches, account lines that fail a join, repeated
 rows, inconsistent payment fields, billing-month formats and control-list
 entries that select nothing. All are single passes or equi-joins over the
-tables; none collects data to the driver.
+tables; none collects data to the Spark driver.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Writers for report datasets and maintained tables.
 
-Every dataset is written by the executors, never through the driver. A run
+Every dataset is written by the executors, never through the Spark driver. A run
 writes under its own stamp (``run_id=<yyyyMMdd_HHmmss>``) so earlier runs
 survive, and each dataset is committed by Spark's output committer: a
 folder either holds a finished write (with its ``_SUCCESS`` marker) or is
