@@ -382,8 +382,14 @@ def detail_export_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_reports_run(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly run over a snapshot of the tables landed for this run."""
     return jobs.run_weekly(
-        spark, _tables(spark, root), _control(spark, root), fresh_work_dir(spark, "reports"), _now()
+        spark,
+        _tables(spark, root),
+        _control(spark, root),
+        fresh_work_dir(spark, "reports"),
+        _now(),
+        snapshot_root=work_dir(spark, "snapshots"),
     )
 
 
