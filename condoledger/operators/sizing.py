@@ -14,12 +14,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from condoledger.session import checkpoint_root
+
 # Largest side, in rows, that is broadcast: a few hundred bytes a row keeps
 # the broadcast well under executor memory.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    ``df`` is first checkpointed to the shared checkpoint folder, so the
+    plan that produces it runs once: the count and the query that joins it
+    both read the written rows.
+    """
+    checkpoint_root(df.sparkSession)
+    written = df.checkpoint(eager=True)
+    rows = written.limit(max_rows + 1).count()
+    return F.broadcast(written) if rows <= max_rows else written

@@ -35,10 +35,17 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a private one only in local mode."""
+    """Return the shared checkpoint folder, creating a private one only in local mode.
+
+    The folder named by ``spark.checkpoint.dir`` also becomes the context's
+    checkpoint folder, so ``DataFrame.checkpoint`` writes there.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
+    root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
