@@ -229,6 +229,36 @@ def collection_rate_by_due_month(ledger: DataFrame) -> DataFrame:
     )
 
 
+# Days after the due date by which the collection curve measures payment.
+CURVE_DAYS = (0, 30, 60, 90)
+
+
+def collection_curve(ledger: DataFrame) -> DataFrame:
+    """Per condominium and due month: billed amount and how much of it was
+    paid by the due date and within 30, 60 and 90 days after it.
+
+    Amounts are billed values of the invoices paid in each window (calendar
+    dates), cumulative, so the curve shows how fast a month's billing turns
+    into cash.
+    """
+    rows = ledger.where(F.col("Valor").isNotNull() & F.col("DataVencimento").isNotNull())
+    days = days_between(F.col("DataPagamento"), F.col("DataVencimento"))
+    names = ["paid_by_due"] + [f"paid_within_{d}" for d in CURVE_DAYS[1:]]
+    windows = [
+        money_sum(F.when(F.col("DataPagamento").isNotNull() & (days <= d), F.col("Valor"))).alias(name)
+        for d, name in zip(CURVE_DAYS, names)
+    ]
+    return (
+        rows.groupBy("IDCond", year_month(F.col("DataVencimento")).alias("due_month"))
+        .agg(
+            F.count(F.lit(1)).alias("invoices"),
+            money_sum(F.col("Valor")).alias("billed"),
+            *windows,
+        )
+        .orderBy("IDCond", "due_month")
+    )
+
+
 def open_balance_history(
     ledger: DataFrame, first: str = "2018-01", last: str = "2026-02"
 ) -> DataFrame:

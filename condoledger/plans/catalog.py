@@ -183,6 +183,10 @@ def collection_rate_by_due_month(spark: SparkSession, root: str) -> DataFrame:
     return analytics.collection_rate_by_due_month(_distinct_ledger(spark, root))
 
 
+def collection_curve(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.collection_curve(_distinct_ledger(spark, root))
+
+
 def open_balance_history(spark: SparkSession, root: str) -> DataFrame:
     return analytics.open_balance_history(_distinct_ledger(spark, root))
 
