@@ -33,10 +33,9 @@ def _like_pattern(key: Column) -> Column:
     return F.concat(F.lit("%"), escaped, F.lit("%"))
 
 
-def _named(condos: DataFrame) -> DataFrame:
-    return condos.where(F.col("Resumo").isNotNull()).select(
-        "IDCond", "Resumo", F.lower(F.col("Resumo")).alias("lname")
-    )
+def _named(condos: DataFrame, case_sensitive: bool = False) -> DataFrame:
+    name = F.col("Resumo") if case_sensitive else F.lower(F.col("Resumo"))
+    return condos.where(F.col("Resumo").isNotNull()).select("IDCond", "Resumo", name.alias("lname"))
 
 
 def _grams_of(text: Column, lengths: range) -> Column:
@@ -68,9 +67,13 @@ def _key_grams(key: Column) -> Column:
     return F.array_distinct(F.flatten(per_segment))
 
 
-def name_matches(condos: DataFrame, keys: DataFrame) -> DataFrame:
-    """(report_key, IDCond, Resumo) for every name containing an active key."""
-    names = _named(condos)
+def name_matches(condos: DataFrame, keys: DataFrame, case_sensitive: bool = False) -> DataFrame:
+    """(report_key, IDCond, Resumo) for every name containing an active key.
+
+    Names are lower-cased to meet the lower-cased keys, unless
+    ``case_sensitive`` (keys then keep their case too).
+    """
+    names = _named(condos, case_sensitive)
     name_grams = names.select(
         "IDCond", "Resumo", "lname", F.explode(_grams_of(F.col("lname"), range(1, GRAM + 1))).alias("gram")
     )
@@ -108,11 +111,16 @@ def name_matches(condos: DataFrame, keys: DataFrame) -> DataFrame:
     return literal.select(*cols).unionByName(wild_hits.select(*cols))
 
 
-def exact_name_matches(condos: DataFrame, keys: DataFrame) -> DataFrame:
+def exact_name_matches(
+    condos: DataFrame, keys: DataFrame, case_sensitive: bool = False
+) -> DataFrame:
     """(report_key, IDCond, Resumo) for every name equal to an active key,
-    compared lower-cased and with trailing spaces removed."""
+    compared with trailing spaces removed and lower-cased unless
+    ``case_sensitive``."""
+    trimmed = F.rtrim(F.col("Resumo"))
+    name = trimmed if case_sensitive else F.lower(trimmed)
     names = condos.where(F.col("Resumo").isNotNull()).select(
-        "IDCond", "Resumo", F.lower(F.rtrim(F.col("Resumo"))).alias("report_key")
+        "IDCond", "Resumo", name.alias("report_key")
     )
     return names.join(keys.select("report_key"), "report_key").select(
         "report_key", "IDCond", "Resumo"

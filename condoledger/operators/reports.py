@@ -129,18 +129,23 @@ def format_detail(rows: DataFrame, order: bool = True, carry: tuple[str, ...] =
 
 
 def invoice_detail(
-    tables: BillingTables, keys: DataFrame, match: str = "like"
+    tables: BillingTables, keys: DataFrame, match: str = "like", case_sensitive: bool = False
 ) -> DataFrame:
-    """Invoice detail for every active key; ``match`` is 'like' or 'exact'."""
-    rows = detail_rows(tables, select_condos(tables, keys, match), ordered=True)
+    """Invoice detail for every active key; ``match`` is 'like' or 'exact'.
+
+    With ``case_sensitive``, pass keys built with the same flag.
+    """
+    rows = detail_rows(tables, select_condos(tables, keys, match, case_sensitive), ordered=True)
     return format_detail(rows, order=False)
 
 
-def select_condos(tables: BillingTables, keys: DataFrame, match: str) -> DataFrame:
+def select_condos(
+    tables: BillingTables, keys: DataFrame, match: str, case_sensitive: bool = False
+) -> DataFrame:
     if match == "like":
-        return name_matches(tables.condominios, keys)
+        return name_matches(tables.condominios, keys, case_sensitive)
     if match == "exact":
-        return exact_name_matches(tables.condominios, keys)
+        return exact_name_matches(tables.condominios, keys, case_sensitive)
     raise ValueError(f"match must be 'like' or 'exact', not {match!r}")
 
 

@@ -33,13 +33,18 @@ def read_control(spark: SparkSession, path: str, fmt: str | None = None) -> Data
     return conform(reader.load(path), CONTROL_LIST)
 
 
-def control_keys(control: DataFrame) -> DataFrame:
-    """One row per normalised key: report_key, active, entries, report_slug."""
+def control_keys(control: DataFrame, case_sensitive: bool = False) -> DataFrame:
+    """One row per normalised key: report_key, active, entries, report_slug.
+
+    ``case_sensitive`` keeps the entry's case (spaces are still trimmed), for
+    name matching that distinguishes case.
+    """
     flag = F.lower(F.trim(F.col("Ativo")))
+    key = F.trim(F.col("Condominio")) if case_sensitive else normalised_key(F.col("Condominio"))
     return (
         control.where(F.col("Condominio").isNotNull())
         .select(
-            normalised_key(F.col("Condominio")).alias("report_key"),
+            key.alias("report_key"),
             F.coalesce(flag.isin(*TRUE_FLAGS), F.lit(False)).alias("is_on"),
         )
         .where(F.col("report_key") != "")
@@ -52,10 +57,10 @@ def control_keys(control: DataFrame) -> DataFrame:
     )
 
 
-def active_keys(control: DataFrame) -> DataFrame:
+def active_keys(control: DataFrame, case_sensitive: bool = False) -> DataFrame:
     """The active keys with their slug: report_key, report_slug, entries."""
     return (
-        control_keys(control)
+        control_keys(control, case_sensitive)
         .where(F.col("active"))
         .select("report_key", "report_slug", "entries")
     )

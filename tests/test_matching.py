@@ -45,3 +45,17 @@ def test_exact_matches_ignore_case_and_trailing_spaces(spark):
     assert got == [("50%_off", 5), ("sol", 1), ("sol", 2)]
     like = sorted((r.report_key, r.IDCond) for r in name_matches(condos, keys).collect())
     assert set(got) <= set(like)
+
+
+def test_case_sensitive_matching_keeps_case(spark):
+    from condoledger.schema import CONTROL_LIST
+    from condoledger.sources.control import active_keys
+
+    condos = spark.createDataFrame([(1, "Sol"), (2, "SOL"), (3, "Solar ")], "IDCond long, Resumo string")
+    control = spark.createDataFrame([(" Sol ", "true")], CONTROL_LIST)
+    keys = active_keys(control, case_sensitive=True)
+    like = sorted(r.IDCond for r in name_matches(condos, keys, case_sensitive=True).collect())
+    exact = sorted(r.IDCond for r in exact_name_matches(condos, keys, case_sensitive=True).collect())
+    assert like == [1, 3] and exact == [1]
+    folded = sorted(r.IDCond for r in name_matches(condos, active_keys(control)).collect())
+    assert folded == [1, 2, 3]
