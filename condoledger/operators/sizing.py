@@ -3,9 +3,8 @@
 A broadcast join avoids shuffling the large side, but only a side that is
 known to be small may be broadcast. Sides whose size the planner cannot
 estimate (results of joins, explodes and aggregations, such as the
-condominiums selected by the control list) are counted first: the count
-reads at most one row past the bound, and only a side within the bound gets
-the broadcast hint. A larger side is left to the planner, which shuffles it
+condominiums selected by the control list) are written once and counted
+first, and only a side within the bound gets the broadcast hint. A larger side is left to the planner, which shuffles it
 and lets adaptive execution split skewed partitions.
 """
 
@@ -14,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from condoledger.session import checkpoint_root
+from condoledger.session import fresh_work_dir
 
 # Largest side, in rows, that is broadcast: a few hundred bytes a row keeps
 # the broadcast well under executor memory.
@@ -24,11 +23,13 @@ MAX_BROADCAST_ROWS = 1_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
 
-    ``df`` is first checkpointed to the shared checkpoint folder, so the
-    plan that produces it runs once: the count and the query that joins it
-    both read the written rows.
+    ``df`` is first written as a table under the shared checkpoint folder,
+    so the plan that produces it runs once: the row count comes from the
+    Parquet footers, and the query that joins it reads the written rows.
     """
-    checkpoint_root(df.sparkSession)
-    written = df.checkpoint(eager=True)
-    rows = written.limit(max_rows + 1).count()
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, "selections")
+    df.write.parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    rows = written.count()
     return F.broadcast(written) if rows <= max_rows else written

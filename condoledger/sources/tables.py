@@ -36,6 +36,10 @@ def read_table(
             [T.StructField(f.name, T.StringType()) for f in schema.fields]
         )
         reader = reader.option("header", "true").schema(string_schema)
+    else:
+        # Typed files are read with the declared schema: no footer is read to
+        # infer one, and narrower stored types are widened by the reader.
+        reader = reader.schema(schema)
     return conform(reader.load(path), schema)
 
 
@@ -64,7 +68,7 @@ def read_jdbc_table(
 
     Filters applied later are pushed into each scan's WHERE clause. Parallel
     scans share no snapshot, so a live source should be landed once per run
-    (see :func:`condoledger.plans.snapshot.land_snapshot`).
+    (see :func:`condoledger.plans.jobs.land_snapshot`).
     """
     props = dict(properties or {})
     table = dbtable or name
