@@ -10,6 +10,8 @@ and lets adaptive execution split skewed partitions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +22,29 @@ from condoledger.session import fresh_work_dir
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(
+    df: DataFrame,
+    max_rows: int = MAX_BROADCAST_ROWS,
+    within: Sequence[DataFrame] = (),
+) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
 
-    ``df`` is first written as a table under the shared checkpoint folder,
-    so the plan that produces it runs once: the row count comes from the
-    Parquet footers, and the query that joins it reads the written rows.
+    ``within`` lists inputs whose row counts, multiplied, bound the rows of
+    ``df`` (a selection of condominiums has no more rows than the
+    condominium table; substring matches no more than names times keys).
+    When that bound is already within ``max_rows``, ``df`` is broadcast as
+    it is. Otherwise ``df`` is written once as a table under the shared
+    checkpoint folder and counted from the Parquet footers, so the plan that
+    produces it runs once and the query that joins it reads the written rows.
     """
+    if within:
+        bound = 1
+        for source in within:
+            bound *= source.count()
+            if bound > max_rows:
+                break
+        if bound <= max_rows:
+            return F.broadcast(df)
     spark = df.sparkSession
     path = fresh_work_dir(spark, "selections")
     df.write.parquet(path)

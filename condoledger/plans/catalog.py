@@ -102,7 +102,9 @@ def unit_summary_by_unit_identity(spark: SparkSession, root: str) -> DataFrame:
 
 def report_stats(spark: SparkSession, root: str) -> DataFrame:
     tables, keys = _tables(spark, root), _keys(spark, root)
-    rows = reports.detail_rows(tables, matching.name_matches(tables.condominios, keys))
+    rows = reports.detail_rows(
+        tables, matching.name_matches(tables.condominios, keys), within=(tables.condominios, keys)
+    )
     summary = reports.unit_summary_from_detail(rows)
     return reports.report_stats(keys, rows, summary)
 
