@@ -75,13 +75,33 @@ def _run(writer, available_now: bool = True):
 # --------------------------------------------------------- daily collections
 
 
-def daily_collections(changes: DataFrame) -> DataFrame:
+def _arrival_instant() -> F.Column:
+    """Arrival time as an instant (wall-clock read as UTC), for watermarks."""
+    epoch_us = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', loaded_at)")
+    return F.timestamp_micros(epoch_us)
+
+
+def daily_collections(changes: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
     """Streaming aggregate per payment day: payments, invoices and amount.
 
     Payments are de-duplicated by change_seq and invoices by (day, invoice)
     in the state store, so repeated deliveries never count twice and late
-    rows update past days.
+    rows update past days. By default the de-duplication state keeps every
+    key, which is exact however late a copy arrives. ``dedup_horizon`` (such
+    as ``"30 days"``) bounds that state instead: keys are forgotten once
+    arrivals are that far past them, and a copy arriving later than that
+    would count again.
     """
+    if dedup_horizon is not None:
+        changes = changes.withColumn("arrival", _arrival_instant()).withWatermark(
+            "arrival", dedup_horizon
+        )
+
+    def dedup(df: DataFrame, keys: list[str]) -> DataFrame:
+        if dedup_horizon is None:
+            return df.dropDuplicates(keys)
+        return df.dropDuplicatesWithinWatermark(keys)
+
     payments = changes.where(
         (F.col("op") == OP_UPDATE) & F.col("DataPagamento").isNotNull()
     ).select(
@@ -89,14 +109,15 @@ def daily_collections(changes: DataFrame) -> DataFrame:
         "NossoNumCNAB",
         F.to_date("DataPagamento").alias("pay_date"),
         "ValorPagamento",
+        *(["arrival"] if dedup_horizon is not None else []),
     )
-    by_change = payments.dropDuplicates(["change_seq"]).select(
+    by_change = dedup(payments, ["change_seq"]).select(
         "pay_date",
         F.lit(1).alias("payment"),
         F.lit(0).alias("invoice"),
         F.col("ValorPagamento").alias("amount"),
     )
-    by_invoice = payments.dropDuplicates(["pay_date", "NossoNumCNAB"]).select(
+    by_invoice = dedup(payments, ["pay_date", "NossoNumCNAB"]).select(
         "pay_date",
         F.lit(0).alias("payment"),
         F.lit(1).alias("invoice"),
@@ -114,7 +135,11 @@ def daily_collections(changes: DataFrame) -> DataFrame:
 
 
 def run_daily_collections(
-    changes: DataFrame, output: str, checkpoint: str, available_now: bool = True
+    changes: DataFrame,
+    output: str,
+    checkpoint: str,
+    available_now: bool = True,
+    dedup_horizon: str | None = None,
 ):
     """Maintain the daily collections table at ``output``."""
 
@@ -122,7 +147,7 @@ def run_daily_collections(
         batch.write.mode("overwrite").parquet(output)
 
     writer = (
-        daily_collections(changes)
+        daily_collections(changes, dedup_horizon)
         .writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)

@@ -96,3 +96,13 @@ def test_overdue_alerts_restart_matches_uninterrupted_run(spark, split_feed, scr
     keys = [(r[0], r[1], r[2]) for r in a]
     assert len(keys) == len(set(keys))
     assert all(r[6] >= r[4] for r in a)
+
+
+def test_daily_collections_with_bounded_dedup_state(spark, split_feed, scratch):
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    _run_twice(
+        spark, split_feed, scratch,
+        lambda s: feeds.run_daily_collections(s, out, ck, dedup_horizon="3650 days"),
+    )
+    root = data_dir("sf0.01")
+    assert_same_rows(feeds.read_daily_collections(spark, out), root, sql.load("daily_collections_stream"))
