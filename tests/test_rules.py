@@ -69,3 +69,15 @@ def test_month_formats_and_parsing(spark):
     got = df.select(rules.month_format(F.col("m")).alias("f"), rules.parsed_month(F.col("m")).alias("p")).collect()
     assert [r.f for r in got] == ["yyyy-MM", "MM/yyyy", "other", "other", "null"]
     assert got[0].p == got[1].p == dt.date(2025, 12, 1) and got[2].p is None
+
+
+def test_overview_rate_rounds_like_the_printed_report(spark):
+    from condoledger.operators.reports import portfolio_overview
+
+    totals = spark.createDataFrame(
+        [(1, 4000, 1, Decimal("0"), Decimal("0"), Decimal("1234567.5"), 1 / 4000)],
+        "condominiums long, units long, delinquent_units long, open_amount decimal(38,2), "
+        "paid_amount decimal(38,2), interest_amount decimal(38,2), delinquency_rate double",
+    )
+    values = [r.Valor for r in portfolio_overview(totals).collect()]
+    assert values[3] == "0.03%" and values[6] == "R$ 1,234,567.50"
