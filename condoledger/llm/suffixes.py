@@ -22,6 +22,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -173,7 +174,22 @@ def repeated_windows(contexts: list[bytes], before: list[int], length: int) -> l
     table = np.full((m, width), 256, np.int32)
     for i, (context, b) in enumerate(zip(contexts, before)):
         table[i, left - b : left - b + len(context)] = np.frombuffer(context, np.uint8)
-    columns, owner = np.arange(width), np.empty((257, width), np.int32)
+    # Bytes that no other context continues to share from the anchor on cannot be in a common window.
+    rows, reach = np.arange(m), []
+    for side, parts in ((table[:, left:], [c[b:] for c, b in zip(contexts, before)]),
+                        (table[:, :left][:, ::-1], [c[:b][::-1] for c, b in zip(contexts, before)])):
+        near = np.array(sorted(rows.tolist(), key=parts.__getitem__))
+        differ = np.ones((m - 1, side.shape[1] + 1), bool)
+        differ[:, :-1] = (side[near[1:]] != side[near[:-1]]) | (side[near[1:]] == 256)
+        shared = np.append(differ.argmax(axis=1), 0)
+        most = np.zeros(m, np.int64)
+        most[near] = np.maximum(shared, np.roll(shared, 1))
+        reach.append(most)
+    columns = np.arange(width)
+    table[(columns >= left + reach[0][:, None]) | (columns < left - reach[1][:, None]) | (reach[0] + reach[1] < length)[:, None]] = 256
+    if (table == 256).all():
+        return [[] for _ in contexts]
+    owner = np.empty((257, width), np.int32)
     owner[table[::-1], columns] = np.arange(m, dtype=np.int32)[::-1, None]
     partner = owner[table, columns]  # the first context with the same byte in this column
     present = table != 256
@@ -365,13 +381,15 @@ def _compare_contexts(contexts: DataFrame, length: int) -> DataFrame:
 
     def hashed(batches: Iterator[dict]) -> Iterator[dict]:
         for b in batches:
-            for key, first, settled, context in zip(*(b[n].to_pylist() for n in ("key", "first", "settled", "context"))):
-                hashes = [xxh3_128_digest(context[i : i + length]) for i in range(len(context) - length + 1)]
-                yield {"key": pa.array([key] * len(hashes)), "first": pa.array(range(first, first + len(hashes)), pa.int32()),
-                       "settled": pa.array([settled] * len(hashes)), "window": pa.array(hashes, pa.binary())}
-
-    windows = map_rows(contexts.join(crowds, "gram", "left_semi").select("key", "first", "settled", "context"), hashed,
-                       "key long, first int, settled boolean, window binary")
+            windows = pc.binary_length(b["context"]).to_numpy() - length + 1
+            of = np.repeat(np.arange(len(windows)), windows)
+            place = np.arange(len(of)) - np.repeat(np.cumsum(windows) - windows, windows)
+            hashes = [xxh3_128_digest(c[i : i + length]) for c, n in zip(b["context"].to_pylist(), windows.tolist()) for i in range(n)]
+            yield {"key": b["key"].take(pa.array(of)), "first": pa.array((b["first"].to_numpy()[of] + place).astype(np.int32)),
+                   "settled": b["settled"].take(pa.array(of)), "window": pa.array(hashes, pa.binary())}
+
+    many = contexts.join(crowds, "gram", "left_semi").select("key", "first", "settled", "context").repartition("key", "first")
+    windows = map_rows(many, hashed, "key long, first int, settled boolean, window binary")
     again = windows.groupBy("window").count().where("count > 1").select("window")
     shared = windows.where("NOT settled").join(again, "window", "left_semi")
     return found.unionByName(shared.select("key", "first", (F.col("first") + length).alias("last")))
