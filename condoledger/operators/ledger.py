@@ -4,12 +4,10 @@ Invoice ⋈ account line ⋈ condominium ⋈ unit, inner joins on exact keys,
 with cancelled, renegotiated and null status codes removed. Repeated rows
 in any input multiply the output, as the reports expect.
 
-Join order matters at scale: account lines are first narrowed by the
-condominium side (which carries the report selection, if any) and the
-unit dimension, and only then meet the invoice table, the one large-to-large
-join. Dimension sides are small and become broadcast joins when adaptive
-execution measures them under the broadcast threshold; otherwise they are
-shuffled and skewed partitions are split.
+Join order matters at scale: the condominium side (which carries the report
+selection, if any) meets the units first, so account lines are joined once,
+on condominium and unit number. That spreads large condominiums over many
+tasks. Only the lines that are left meet the invoice table.
 """
 
 from __future__ import annotations
@@ -44,10 +42,8 @@ def billing_ledger(
     invoices = kept_invoices(tables.boleto)
     if invoice_filter is not None:
         invoices = invoices.where(invoice_filter)
-    lines = (
-        tables.contas.join(condo_side, "IDCond")
-        .join(tables.lojas, ["IDCond", "NumLoja"])
-    )
+    units = tables.lojas.join(condo_side, "IDCond")
+    lines = tables.contas.join(units, ["IDCond", "NumLoja"])
     joined = lines.join(invoices, "NossoNumCNAB")
     extra = [c for c in condo_side.columns if c not in ("IDCond", "Resumo")]
     return joined.select(*extra, *LEDGER_COLUMNS)

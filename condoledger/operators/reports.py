@@ -40,7 +40,6 @@ from condoledger.functions.rules import (
 )
 from condoledger.operators.ledger import billing_ledger
 from condoledger.operators.matching import exact_name_matches, name_matches
-from condoledger.operators.sizing import bounded_broadcast
 from condoledger.schema import (
     BOLETO_COLUMNS,
     KIND_EXACT,
@@ -76,7 +75,6 @@ def detail_rows(
     matches: DataFrame,
     by_identity: bool = False,
     ordered: bool = False,
-    within: tuple[DataFrame, ...] = (),
 ) -> DataFrame:
     """De-duplicated, classified detail rows with raw dates, per report key.
 
@@ -84,18 +82,13 @@ def detail_rows(
     ledger rows, one per distinct (key, name, unit, seven invoice columns),
     plus the condominium id when ``by_identity``.
 
-    ``within`` lists inputs whose row counts bound the matches (see
-    :func:`condoledger.operators.sizing.bounded_broadcast`).
-
     ``ordered`` returns the rows in report order with a single shuffle: the
     rows are range-partitioned on the report order, which also clusters every
     duplicate into one partition, so de-duplication and sorting need no
     further exchange. The order ends in the invoice number, so no single
     entry or unit forms a partition of its own.
     """
-    selection = bounded_broadcast(
-        matches.select("report_key", "IDCond", "Resumo"), within=within
-    )
+    selection = matches.select("report_key", "IDCond", "Resumo")
     ledger = billing_ledger(tables, condos=selection, invoice_filter=settled() | is_open())
     keys = ["report_key", "Resumo", "NumLoja"] + (["IDCond"] if by_identity else [])
     rows = ledger.select(*keys, *BOLETO_COLUMNS)
@@ -142,7 +135,7 @@ def invoice_detail(
     With ``case_sensitive``, pass keys built with the same flag.
     """
     selection = select_condos(tables, keys, match, case_sensitive)
-    rows = detail_rows(tables, selection, ordered=True, within=(tables.condominios, keys))
+    rows = detail_rows(tables, selection, ordered=True)
     return format_detail(rows, order=False)
 
 
@@ -205,7 +198,6 @@ def unit_summary(
         tables,
         name_matches(tables.condominios, keys),
         by_identity,
-        within=(tables.condominios, keys),
     )
     return unit_summary_from_detail(rows, by_identity)
 
@@ -238,12 +230,7 @@ def portfolio_ledger(
     if grain not in ("joined", "invoice"):
         raise ValueError(f"grain must be 'joined' or 'invoice', not {grain!r}")
     selection = exact_name_matches(tables.condominios, keys).select("IDCond", "Resumo").distinct()
-    # Each condominium equals at most one key: the selection is within the table.
-    ledger = billing_ledger(
-        tables,
-        condos=bounded_broadcast(selection, within=(tables.condominios,)),
-        invoice_filter=invoice_filter,
-    )
+    ledger = billing_ledger(tables, condos=selection, invoice_filter=invoice_filter)
     rows = ledger.select("Resumo", "NumLoja", *BOLETO_COLUMNS)
     return rows.distinct() if grain == "invoice" else rows
 

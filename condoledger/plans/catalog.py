@@ -23,7 +23,7 @@ from condoledger.plans import jobs
 from condoledger.plans.sinks import write_invoice_table
 from condoledger.schema import BillingTables
 from condoledger.session import fresh_work_dir, work_dir
-from condoledger.sources.control import active_keys, control_keys
+from condoledger.sources.control import active_keys, control_keys, read_control
 from condoledger.sources.control import slug_collisions as _slug_collisions
 from condoledger.sources.tables import read_billing_tables, read_table
 from condoledger.streaming import feeds
@@ -34,18 +34,18 @@ def _tables(spark: SparkSession, root: str) -> BillingTables:
 
 
 def _keys(spark: SparkSession, root: str) -> DataFrame:
-    return active_keys(read_table(spark, root, "control_list"))
+    return active_keys(read_control(spark, posixpath.join(root, "control_list.parquet")))
 
 
 # ------------------------------------------------------------- building blocks
 
 
 def control_list_load(spark: SparkSession, root: str) -> DataFrame:
-    return control_keys(read_table(spark, root, "control_list")).orderBy("report_key")
+    return control_keys(read_control(spark, posixpath.join(root, "control_list.parquet"))).orderBy("report_key")
 
 
 def slug_collisions(spark: SparkSession, root: str) -> DataFrame:
-    return _slug_collisions(read_table(spark, root, "control_list"))
+    return _slug_collisions(read_control(spark, posixpath.join(root, "control_list.parquet")))
 
 
 def name_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -103,7 +103,7 @@ def unit_summary_by_unit_identity(spark: SparkSession, root: str) -> DataFrame:
 def report_stats(spark: SparkSession, root: str) -> DataFrame:
     tables, keys = _tables(spark, root), _keys(spark, root)
     rows = reports.detail_rows(
-        tables, matching.name_matches(tables.condominios, keys), within=(tables.condominios, keys)
+        tables, matching.name_matches(tables.condominios, keys)
     )
     summary = reports.unit_summary_from_detail(rows)
     return reports.report_stats(keys, rows, summary)
@@ -323,20 +323,16 @@ def boleto_changes_stream_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def open_balance_stream(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_work_dir(spark, "open_balance")
-    updates = posixpath.join(work, "updates")
-    feeds.run_open_balance_stream(
-        _feed(spark, root), read_table(spark, root, "contas"), updates, posixpath.join(work, "checkpoint")
-    )
-    return feeds.read_open_balances(spark, updates)
+    log = posixpath.join(work, "log")
+    feeds.run_merge_stream(_feed(spark, root), log, posixpath.join(work, "checkpoint"))
+    return feeds.read_open_balances(spark, log, read_table(spark, root, "contas"))
 
 
 def overdue_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_work_dir(spark, "overdue_alerts")
-    output = posixpath.join(work, "alerts")
-    feeds.run_overdue_alerts(
-        _feed(spark, root), read_table(spark, root, "contas"), output, posixpath.join(work, "checkpoint")
-    )
-    return feeds.read_overdue_alerts(spark, output)
+    log = posixpath.join(work, "history")
+    feeds.run_history_stream(_feed(spark, root), log, posixpath.join(work, "checkpoint"))
+    return feeds.read_overdue_alerts(spark, log, read_table(spark, root, "contas"))
 
 
 # --------------------------------------------------------------------- jobs
@@ -347,7 +343,7 @@ def _now() -> dt.datetime:
 
 
 def _control(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "control_list")
+    return read_control(spark, posixpath.join(root, "control_list.parquet"))
 
 
 def billing_tables_load(spark: SparkSession, root: str) -> DataFrame:

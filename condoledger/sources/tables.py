@@ -37,8 +37,11 @@ def read_table(
         )
         reader = reader.option("header", "true").schema(string_schema)
     else:
-        # Typed files are read with the declared schema: no footer is read to
-        # infer one, and narrower stored types are widened by the reader.
+        # A missing column would read as null and change every result.
+        missing = set(schema.fieldNames()) - set(reader.load(path).columns)
+        if missing:
+            raise ValueError(f"{path} lacks columns: {', '.join(sorted(missing))}")
+        # Narrower stored types are widened by the reader.
         reader = reader.schema(schema)
     return conform(reader.load(path), schema)
 

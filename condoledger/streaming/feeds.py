@@ -11,36 +11,22 @@ as one uninterrupted run:
   a change log under its batch id (rewritten as a whole on a retried batch);
   the current invoice table is the extract merged with the log by
   ``change_seq``, so late and repeated rows are harmless;
-* open balance per unit: a per-invoice state (``applyInPandasWithState``)
-  turns changes into balance deltas, a stream-static join maps invoices to
-  units, and a streaming aggregation emits updated unit balances;
-* overdue alerts: the same per-invoice state with event-time timeouts
-  raises an alert when the watermark passes an open invoice's due date.
+* open balance per unit: read from the same change log;
+* overdue alerts: every change is kept in a history log, from which the
+  alerts follow by how long each version of an invoice held.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import posixpath
-import sys
-from collections.abc import Iterator
-from decimal import Decimal
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from condoledger.functions.rules import cents
 from condoledger.operators.changes import OP_DELETE, OP_UPDATE, latest_changes, merge_changes
 from condoledger.schema import BOLETO_CHANGES, STATUS_OPEN
 
-# The per-invoice state functions below run in Python workers. They are
-# shipped by value, so executors need pandas but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # ------------------------------------------------------------------ source
 
 
@@ -195,271 +181,67 @@ def current_invoices(spark: SparkSession, boleto: DataFrame, log_path: str) -> D
     return merge_changes(boleto, log)
 
 
-# ------------------------------------------------------- per-invoice state
-
-ZERO = Decimal(0)
-_DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("NossoNumCNAB", T.StringType()),
-        T.StructField("d_open", T.IntegerType()),
-        T.StructField("d_amount", T.DecimalType(20, 4)),
-    ]
-)
-_BALANCE_STATE = T.StructType(
-    [
-        T.StructField("change_seq", T.LongType()),
-        T.StructField("is_open", T.BooleanType()),
-        T.StructField("amount", T.DecimalType(19, 4)),
-    ]
-)
-
-
-def _latest_row(pdfs: Iterator[pd.DataFrame]) -> pd.Series | None:
-    """The row with the highest change_seq (earliest arrival among its copies)."""
-    best = None
-    for pdf in pdfs:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["change_seq", "loaded_at"], ascending=[False, True]).iloc[0]
-        if best is None or top["change_seq"] > best["change_seq"]:
-            best = top
-    return best
-
-
-def _is_open(row: pd.Series) -> bool:
-    return (
-        row["op"] != OP_DELETE
-        and not pd.isna(row["Situacao"])
-        and int(row["Situacao"]) == STATUS_OPEN
-        and pd.isna(row["DataPagamento"])
-    )
+# ------------------------------------------------- open balance and alerts
 
 
-def _balance_deltas(key, pdfs, state: GroupState):
-    """Per invoice: emit the change of its open count and open amount."""
-    (number,) = key
-    best = _latest_row(pdfs)
-    old_seq, old_open, old_amount = (state.get if state.exists else (None, False, None))
-    if best is None or (old_seq is not None and int(best["change_seq"]) <= old_seq):
-        return
-    new_open = _is_open(best)
-    value = best["Valor"]
-    new_amount = value if (new_open and not pd.isna(value)) else None
-    state.update((int(best["change_seq"]), new_open, new_amount))
-    d_open = int(new_open) - int(bool(old_open))
-    d_amount = (new_amount or ZERO) - (old_amount or ZERO)
-    if d_open or d_amount:
-        yield pd.DataFrame(
-            {"NossoNumCNAB": [number], "d_open": [d_open], "d_amount": [d_amount]}
-        )
+def _units(contas: DataFrame) -> DataFrame:
+    """The units that each invoice belongs to."""
+    named = F.col("IDCond").isNotNull() & F.col("NumLoja").isNotNull()
+    return contas.where(named).select("NossoNumCNAB", "IDCond", "NumLoja").distinct()
 
 
-def open_balance_updates(changes: DataFrame, contas: DataFrame) -> DataFrame:
-    """Streaming open balance per unit, updated as invoice changes arrive."""
-    deltas = changes.groupBy("NossoNumCNAB").applyInPandasWithState(
-        _balance_deltas,
-        outputStructType=_DELTA_SCHEMA,
-        stateStructType=_BALANCE_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    lines = (
-        contas.where(F.col("IDCond").isNotNull() & F.col("NumLoja").isNotNull())
-        .select("NossoNumCNAB", "IDCond", "NumLoja")
-        .distinct()
-    )
+def _open() -> Column:
+    status = F.coalesce(F.col("Situacao") == STATUS_OPEN, F.lit(False))
+    return (F.col("op") != OP_DELETE) & status & F.col("DataPagamento").isNull()
+
+
+def read_open_balances(spark: SparkSession, log_path: str, contas: DataFrame) -> DataFrame:
+    """Open invoices and amount per unit still owing, by the change log of :func:`run_merge_stream`."""
+    latest = latest_changes(spark.read.parquet(log_path)).where(_open())
     return (
-        deltas.join(lines, "NossoNumCNAB")
+        latest.join(_units(contas), "NossoNumCNAB")
         .groupBy("IDCond", "NumLoja")
-        .agg(
-            F.sum("d_open").cast("bigint").alias("open_invoices"),
-            F.sum("d_amount").alias("open_amount"),
-        )
+        .agg(F.count("*").alias("open_invoices"), cents(F.coalesce(F.sum("Valor"), F.lit(0))).alias("open_amount"))
+        .orderBy("IDCond", "NumLoja")
     )
 
 
-def run_open_balance_stream(
-    changes: DataFrame,
-    contas: DataFrame,
-    updates_path: str,
-    checkpoint: str,
-    available_now: bool = True,
-):
-    """Append every micro-batch's updated unit balances under its batch id."""
+def run_history_stream(changes: DataFrame, log_path: str, checkpoint: str, available_now: bool = True):
+    """Append every change to a history log, one folder per micro-batch."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            posixpath.join(updates_path, f"batch_id={batch_id}")
-        )
+        batch.write.mode("overwrite").parquet(posixpath.join(log_path, f"batch_id={batch_id}"))
 
-    writer = (
-        open_balance_updates(changes, contas)
-        .writeStream.outputMode("update")
-        .foreachBatch(append)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = changes.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
-def read_open_balances(spark: SparkSession, updates_path: str) -> DataFrame:
-    """Current balance per unit: its most recent update, units still owing only."""
-    updates = spark.read.parquet(updates_path)
-    latest = updates.groupBy("IDCond", "NumLoja").agg(
-        F.max_by(F.struct("open_invoices", "open_amount"), "batch_id").alias("b")
-    )
-    return (
-        latest.where(F.col("b.open_invoices") > 0)
-        .select(
-            "IDCond",
-            "NumLoja",
-            F.col("b.open_invoices").alias("open_invoices"),
-            cents(F.col("b.open_amount")).alias("open_amount"),
-        )
-        .orderBy("IDCond", "NumLoja")
-    )
-
-
-# ------------------------------------------------------------ overdue alerts
-
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("NossoNumCNAB", T.StringType()),
-        T.StructField("change_seq", T.LongType()),
-        T.StructField("DataVencimento", T.TimestampNTZType()),
-        T.StructField("Valor", T.DecimalType(19, 4)),
-        T.StructField("alerted_at", T.TimestampNTZType()),
-    ]
-)
-# Alerts as written: the invoice's units joined in.
-ALERT_OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("NossoNumCNAB", T.StringType()),
-        T.StructField("IDCond", T.LongType()),
-        T.StructField("NumLoja", T.StringType()),
-    ]
-    + [f for f in ALERT_SCHEMA.fields if f.name != "NossoNumCNAB"]
-)
-_ALERT_STATE = T.StructType(
-    [
-        T.StructField("change_seq", T.LongType()),
-        T.StructField("is_open", T.BooleanType()),
-        T.StructField("due_ms", T.LongType()),
-        T.StructField("Valor", T.DecimalType(19, 4)),
-        T.StructField("alerted", T.BooleanType()),
-    ]
-)
-_EPOCH = pd.Timestamp("1970-01-01")
-
-
-def _ms(ts) -> int:
-    return int((pd.Timestamp(ts) - _EPOCH) // pd.Timedelta(milliseconds=1))
-
-
-def _at(ms: int) -> dt.datetime:
-    return (_EPOCH + pd.Timedelta(milliseconds=ms)).to_pydatetime()
-
-
-def _alert(number, seq, due_ms, value, at_ms) -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "NossoNumCNAB": [number],
-            "change_seq": [seq],
-            "DataVencimento": [_at(due_ms)],
-            "Valor": [value],
-            "alerted_at": [_at(at_ms)],
-        }
-    )
-
-
-def _overdue_alerts(key, pdfs, state: GroupState):
-    """Per invoice: alert once when event time passes the due date of an open invoice.
+def read_overdue_alerts(spark: SparkSession, log_path: str, contas: DataFrame) -> DataFrame:
+    """One alert per invoice, and unit, that was open past its due date.
 
-    An alert is due when the watermark is past the due date of the latest
-    known version and that version is open. The check runs before new data
-    is applied, so whether a due alert fires in a batch of its own or in the
-    batch that brings the next change gives the same alerts.
+    A version of an invoice holds from its commit to the commit of the next
+    one; the latest holds until the newest commit in the history. The first
+    version that is open and holds past its due date raises the alert, at the
+    due date or, if later, at its own commit. So the alerts depend on the
+    changes alone: not on how they were cut into files, and a payment that
+    arrives late takes back an alert that it shows to be wrong.
     """
-    (number,) = key
-    watermark = state.getCurrentWatermarkMs()
-    old = state.get if state.exists else None
-    if old is not None:
-        seq, is_open, due_ms, value, alerted = old
-        if is_open and not alerted and due_ms is not None and watermark > due_ms:
-            alerted = True
-            old = (seq, is_open, due_ms, value, alerted)
-            state.update(old)
-            yield _alert(number, seq, due_ms, value, watermark)
-    if state.hasTimedOut:
-        return
-    best = _latest_row(pdfs)
-    if best is None or (old is not None and int(best["change_seq"]) <= old[0]):
-        return
-    alerted = bool(old[4]) if old is not None else False
-    due = best["DataVencimento"]
-    due_ms = None if pd.isna(due) else _ms(due)
-    value = None if pd.isna(best["Valor"]) else best["Valor"]
-    is_open = _is_open(best)
-    seq = int(best["change_seq"])
-    if is_open and not alerted and due_ms is not None and watermark > due_ms:
-        state.update((seq, is_open, due_ms, value, True))
-        yield _alert(number, seq, due_ms, value, watermark)
-        return
-    state.update((seq, is_open, due_ms, value, alerted))
-    if is_open and not alerted and due_ms is not None:
-        state.setTimeoutTimestamp(due_ms)
-
-
-def overdue_alerts(changes: DataFrame, contas: DataFrame, lateness: str = "20 days") -> DataFrame:
-    """Streaming alerts for open invoices whose due date the event time has passed.
-
-    Event time is the change's commit time; the watermark trails the latest
-    commit by ``lateness``, so changes arriving up to that late are still
-    applied before an alert fires. Each alert names the invoice's units.
-    """
-    # Watermarks need an instant; commit times are wall-clock values, read as UTC.
-    epoch_us = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', changed_at)")
-    timed = changes.withColumn("event_time", F.timestamp_micros(epoch_us)).withWatermark(
-        "event_time", lateness
-    )
-    alerts = timed.groupBy("NossoNumCNAB").applyInPandasWithState(
-        _overdue_alerts,
-        outputStructType=ALERT_SCHEMA,
-        stateStructType=_ALERT_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    lines = (
-        contas.where(F.col("IDCond").isNotNull() & F.col("NumLoja").isNotNull())
-        .select("NossoNumCNAB", "IDCond", "NumLoja")
-        .distinct()
-    )
-    return alerts.join(lines, "NossoNumCNAB", "left").select(
-        "NossoNumCNAB", "IDCond", "NumLoja", "change_seq", "DataVencimento", "Valor", "alerted_at"
-    )
-
-
-def run_overdue_alerts(
-    changes: DataFrame,
-    contas: DataFrame,
-    output: str,
-    checkpoint: str,
-    lateness: str = "20 days",
-    available_now: bool = True,
-):
-    """Append alerts to a Parquet table; the file sink commits each batch once."""
-    writer = (
-        overdue_alerts(changes, contas, lateness)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _run(writer, available_now)
-
-
-def read_overdue_alerts(spark: SparkSession, output: str) -> DataFrame:
+    history = spark.read.parquet(log_path).drop("batch_id")
+    clock = history.agg(F.max("changed_at").alias("clock"))
+    copies = history.groupBy("change_seq").agg(F.min_by(F.struct(*history.columns), "loaded_at").alias("change"))
+    versions = Window.partitionBy("NossoNumCNAB").orderBy("change_seq")
+    overdue = (
+        copies.select("change.*")
+        .withColumn("until", F.lead("changed_at").over(versions))
+        .where(_open() & F.col("DataVencimento").isNotNull())
+        .withColumn("alerted_at", F.greatest("DataVencimento", "changed_at"))
+        .join(F.broadcast(clock), F.col("alerted_at") < F.coalesce("until", "clock"))
+    )
+    columns = ["NossoNumCNAB", "change_seq", "DataVencimento", "Valor", "alerted_at"]
+    first = overdue.groupBy("NossoNumCNAB").agg(F.min_by(F.struct(*columns[1:]), "change_seq").alias("alert"))
     return (
-        spark.read.schema(ALERT_OUTPUT_SCHEMA)
-        .parquet(output)
+        first.select("NossoNumCNAB", "alert.*")
+        .join(_units(contas), "NossoNumCNAB", "left")
+        .select("NossoNumCNAB", "IDCond", "NumLoja", *columns[1:])
         .orderBy("alerted_at", "NossoNumCNAB", "IDCond", "NumLoja")
     )

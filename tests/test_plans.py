@@ -52,26 +52,3 @@ def test_selected_condominiums_are_broadcast_not_the_account_lines_shuffled(spar
     df.collect()
     plan = plan_of(df)
     assert "hashpartitioning(IDCond" not in plan.split("AdaptiveSparkPlan isFinalPlan=true")[-1].split("+- == Initial Plan ==")[0]
-
-
-def test_bounded_broadcast_checks_the_row_count(spark):
-    from condoledger.operators.sizing import bounded_broadcast
-
-    small = bounded_broadcast(spark.range(10), max_rows=10)
-    large = bounded_broadcast(spark.range(11), max_rows=10)
-    joined_small = spark.range(100).join(small, "id")
-    joined_large = spark.range(100).join(large, "id")
-    assert "strategy=broadcast" in joined_small._jdf.queryExecution().analyzed().toString()
-    assert "strategy=broadcast" not in joined_large._jdf.queryExecution().analyzed().toString()
-
-
-def test_bounded_broadcast_trusts_a_bound_from_its_inputs(spark):
-    from condoledger.operators.sizing import bounded_broadcast
-
-    df = spark.range(10)
-    bounds = (spark.range(5), spark.range(4))
-    hinted = bounded_broadcast(df, max_rows=200, within=bounds)
-    assert "strategy=broadcast" in spark.range(3).join(hinted, "id")._jdf.queryExecution().analyzed().toString()
-    written = bounded_broadcast(df, max_rows=15, within=bounds)
-    assert written.count() == 10
-    assert "strategy=broadcast" in spark.range(3).join(written, "id")._jdf.queryExecution().analyzed().toString()

@@ -7,14 +7,17 @@ them with the same checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from condoledger.operators import sql
+from condoledger.schema import BOLETO_CHANGES
 from condoledger.sources.tables import read_table
 from condoledger.streaming import feeds
 from tests.compare import assert_same_rows
@@ -72,30 +75,55 @@ def test_merge_stream_restart(spark, split_feed, scratch):
 
 
 def test_open_balance_stream_restart(spark, split_feed, scratch):
-    updates, ck = os.path.join(scratch, "updates"), os.path.join(scratch, "ck")
+    log, ck = os.path.join(scratch, "log"), os.path.join(scratch, "ck")
     root = data_dir("sf0.01")
-    contas = read_table(spark, root, "contas")
-    _run_twice(
-        spark, split_feed, scratch, lambda s: feeds.run_open_balance_stream(s, contas, updates, ck)
-    )
-    assert_same_rows(feeds.read_open_balances(spark, updates), root, sql.load("open_balance_stream"))
+    _run_twice(spark, split_feed, scratch, lambda s: feeds.run_merge_stream(s, log, ck))
+    balances = feeds.read_open_balances(spark, log, read_table(spark, root, "contas"))
+    assert_same_rows(balances, root, sql.load("open_balance_stream"))
 
 
-def test_overdue_alerts_restart_matches_uninterrupted_run(spark, split_feed, scratch):
+def test_overdue_alerts_do_not_depend_on_how_the_feed_is_cut(spark, split_feed, scratch):
     root = data_dir("sf0.01")
     contas = read_table(spark, root, "contas")
-    a_out, a_ck = os.path.join(scratch, "a"), os.path.join(scratch, "a_ck")
-    _run_twice(spark, split_feed, scratch, lambda s: feeds.run_overdue_alerts(s, contas, a_out, a_ck))
-    b_feed, b_out, b_ck = os.path.join(scratch, "b_feed"), os.path.join(scratch, "b"), os.path.join(scratch, "b_ck")
-    _stage(split_feed, b_feed)
-    feeds.run_overdue_alerts(feeds.change_stream(spark, b_feed, max_files_per_trigger=1), contas, b_out, b_ck)
-    a = sorted(tuple(r) for r in feeds.read_overdue_alerts(spark, a_out).collect())
-    b = sorted(tuple(r) for r in feeds.read_overdue_alerts(spark, b_out).collect())
-    assert a == b and len(a) > 0
-    # One alert per invoice and unit, never before the due date.
-    keys = [(r[0], r[1], r[2]) for r in a]
-    assert len(keys) == len(set(keys))
-    assert all(r[6] >= r[4] for r in a)
+    found = []
+    for name, files in (("restarted", None), ("single", 1), ("whole", 1000)):
+        log, ck = os.path.join(scratch, name), os.path.join(scratch, name + "_ck")
+        if files is None:
+            _run_twice(spark, split_feed, scratch, lambda s: feeds.run_history_stream(s, log, ck))
+        else:
+            feed = os.path.join(scratch, name + "_feed")
+            _stage(split_feed, feed)
+            feeds.run_history_stream(feeds.change_stream(spark, feed, max_files_per_trigger=files), log, ck)
+        found.append([tuple(r) for r in feeds.read_overdue_alerts(spark, log, contas).collect()])
+    assert found[0] == found[1] == found[2] and found[0]
+    keys = [r[:3] for r in found[0]]
+    assert len(keys) == len(set(keys)) and all(r[6] >= r[4] for r in found[0])
+
+
+def test_overdue_alerts_follow_how_long_a_version_held(spark, scratch):
+    """Made-up changes: paid in time but delivered late, paid too late, never due, and still open."""
+    day = lambda d, m=1: dt.datetime(2025, m, d)
+    far = dt.datetime(9999, 12, 31)
+
+    def change(seq, number, at, due, paid=None, status=10, loaded=None):
+        return (seq, "I" if paid is None else "U", at, loaded or at, number, "2025-01", due, paid, Decimal(5), paid and Decimal(5), status)
+
+    rows = [
+        change(1, "in time", day(1), day(10)), change(2, "in time", day(9), day(10), day(9), 40, loaded=day(20, 3)),
+        change(3, "too late", day(1), day(10)), change(4, "too late", day(20), day(10), day(20), 40),
+        change(5, "far", day(1), far), change(6, "open", day(2), day(10)), change(7, "clock", day(1, 2), far),
+    ]
+    log = os.path.join(scratch, "history")
+    columns = [f.name for f in BOLETO_CHANGES.fields]
+    frame = spark.createDataFrame(rows, BOLETO_CHANGES)
+    assert frame.columns == columns
+    units = spark.createDataFrame([("open", 7, "101"), ("too late", 7, "102")], "NossoNumCNAB string, IDCond long, NumLoja string")
+    frame.where("change_seq <> 2").write.parquet(os.path.join(log, "batch_id=0"))
+    early = {r.NossoNumCNAB for r in feeds.read_overdue_alerts(spark, log, units).collect()}
+    frame.where("change_seq = 2").write.parquet(os.path.join(log, "batch_id=1"))
+    final = {(r.NossoNumCNAB, r.NumLoja, r.alerted_at) for r in feeds.read_overdue_alerts(spark, log, units).collect()}
+    assert early == {"in time", "too late", "open"}
+    assert final == {("too late", "102", day(10)), ("open", "101", day(10))}
 
 
 def test_daily_collections_with_bounded_dedup_state(spark, split_feed, scratch):
