@@ -20,8 +20,8 @@ from condoledger.llm.search import finite_vector
 
 # Hash tables, cells per table that a vector enters, and lattice units per
 # unit of distance: vectors at cosine 0.98 lie 0.2 apart.
-TABLES = 6
-PROBES = 4
+TABLES = 5
+PROBES = 3
 SCALE = 2.5
 # Vectors of a cell that one task compares with as many others.
 BLOCK = 2048
@@ -79,7 +79,6 @@ def compare(unit: np.ndarray, copies: np.ndarray, cell: int, one: np.ndarray, ot
 
     A pair that shares several cells counts in the smallest of them only.
     """
-    hashes = cells(unit)
     links, label = np.zeros(len(unit), np.int64), np.arange(len(unit))
     pairs = []
     for at in range(0, len(one), 512):
@@ -87,17 +86,22 @@ def compare(unit: np.ndarray, copies: np.ndarray, cell: int, one: np.ndarray, ot
         i, j = np.nonzero(unit[a] @ unit[other].T >= cosine)
         i, j = a[i], other[j]
         i, j = (i[i < j], j[i < j]) if one is other else (i, j)
+        if len(i):
+            pairs.append((i, j))
+            linked, places = np.unique(np.concatenate([i, j]), return_inverse=True)
+            hashes, (x_at, y_at) = cells(unit[linked]), places.reshape(2, -1)
         for cut in range(0, len(i), 1 << 16):
             p, q = i[cut : cut + (1 << 16)], j[cut : cut + (1 << 16)]
             least = np.full(len(p), np.iinfo(np.int64).max)
             for t in range(0, hashes.shape[1], PROBES):
-                x, y = hashes[p, t : t + PROBES], hashes[q, t : t + PROBES]
+                x, y = hashes[x_at[cut : cut + (1 << 16)], t : t + PROBES], hashes[y_at[cut : cut + (1 << 16)], t : t + PROBES]
                 common = (x[:, :, None] == y[:, None, :]).any(axis=2)
                 least = np.minimum(least, np.where(common, x, np.iinfo(np.int64).max).min(axis=1))
             own = least == cell
             np.add.at(links, p[own], copies[q[own]])
             np.add.at(links, q[own], copies[p[own]])
-        pairs.append((i, j))
+    if not pairs:
+        return links, label
     i, j = (np.concatenate(x) for x in zip(*pairs))
     while (label[i] != label[j]).any():
         low = np.minimum(label[i], label[j])
