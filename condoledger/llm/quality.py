@@ -96,11 +96,12 @@ def vote_model(patterns: np.ndarray, counts: np.ndarray, steps: int = 100) -> np
 
 def fit_linear(features: np.ndarray, target: np.ndarray, steps: int = 300, rate: float = 0.5) -> np.ndarray:
     """Weights and bias of a logistic regression on soft targets, both classes weighing the same."""
-    x = np.hstack([features, np.ones((len(features), 1), np.float32)])
     weight = np.where(target >= 0.5, 0.5 / max(1, (target >= 0.5).sum()), 0.5 / max(1, (target < 0.5).sum())).astype(np.float32)
-    w, squares = np.zeros(x.shape[1], np.float32), np.full(x.shape[1], 1e-8, np.float32)
+    w = np.zeros(features.shape[1] + 1, np.float32)
+    squares = np.full(len(w), 1e-8, np.float32)
     for _ in range(steps):
-        gradient = x.T @ (weight * (1 / (1 + np.exp(-x @ w)) - target)) + 1e-6 * w
+        miss = weight * (1 / (1 + np.exp(-(features @ w[:-1] + w[-1]))) - target)
+        gradient = np.append(miss @ features, miss.sum()) + 1e-6 * w
         squares += gradient**2
         w -= rate * gradient / np.sqrt(squares)
     return w
@@ -146,8 +147,10 @@ def classify_quality(docs: DataFrame, train_rows: int = 4000, threshold: float =
     target = train["target"].to_numpy()
     weights = None
     if len(target) and target.min() < 0.5 <= target.max():
-        features = np.frombuffer(b"".join(train["features"].to_pylist()), np.float16).reshape(len(target), FEATURES)
-        weights = fit_linear(features.astype(np.float32), target.astype(np.float32))
+        features = np.empty((len(target), FEATURES), np.float32)
+        for i, row in enumerate(train["features"]):
+            features[i] = np.frombuffer(row.as_buffer(), np.float16)
+        weights = fit_linear(features, target.astype(np.float32))
 
     def score(batches: Iterator[dict]) -> Iterator[dict]:
         low, high = np.array(list(HEURISTICS.values())).T
