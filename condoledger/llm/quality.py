@@ -5,6 +5,10 @@ Expectation-maximisation over the counts of vote patterns estimates how
 accurate each heuristic is and what every pattern says about a document.
 These posteriors train a linear scorer over hashed features, which judges
 each document from its text.
+
+Insults are well-formed words, so no heuristic on form sees them. Where
+documents labelled toxic are given, a second scorer of the same kind learns
+from them which beginnings of words mark such documents.
 """
 
 from __future__ import annotations
@@ -41,6 +45,15 @@ HEURISTICS = {
     "monotony": (0.6, 0.8),  # words that repeat one of the 20 before
 }
 
+# Toxic words: hashed beginnings of this many bytes, lower-cased. A beginning
+# counts as evidence if it is in at least MIN_TOXIC toxic sample documents and
+# their share exceeds the share of clean ones by MIN_SIGMA standard errors.
+BEGINNINGS = (4, 6, 8)
+BUCKET_BITS = 18
+MIN_TOXIC = 3
+MIN_SIGMA = 5.0
+_LETTER = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 0 for b in range(256))
+
 
 def describe(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The heuristics' statistics and the hashed features of a text."""
@@ -107,14 +120,88 @@ def fit_linear(features: np.ndarray, target: np.ndarray, steps: int = 300, rate:
     return w
 
 
-def classify_quality(docs: DataFrame, train_rows: int = 4000, threshold: float = 0.5) -> DataFrame:
-    """Judge every document: record (its row), vote_posterior, score (0 to 1) and keep.
+def beginnings(text: str | None) -> Iterator[np.ndarray]:
+    """Buckets of the beginnings of all words, one row per length, in chunks of the text."""
+    data = b"\0" + (text or "").encode().translate(_LETTER) + b"\0" * max(BEGINNINGS)
+    for at in range(0, len(data) - max(BEGINNINGS), CHUNK):
+        c = np.frombuffer(data[at : at + CHUNK + max(BEGINNINGS)], np.uint8)
+        ends = len(c) - max(BEGINNINGS)
+        start = np.flatnonzero((c[:ends] == 0) & (c[1 : ends + 1] != 0)) + 1
+        code, inside, found = np.zeros(len(start), np.uint64), np.ones(len(start), bool), []
+        for k in range(max(BEGINNINGS)):
+            byte = c[start + k]
+            inside &= byte != 0
+            code = code * np.uint64(257) + np.where(inside, byte, 0).astype(np.uint64)
+            if k + 1 in BEGINNINGS:
+                found.append((code + np.uint64(k)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BUCKET_BITS))
+        yield np.array(found, np.int64)
+
+
+def evidence_share(text: str | None, place: np.ndarray, size: int) -> np.ndarray:
+    """How often each chosen beginning starts a word, per 50 words; ``place`` maps buckets to 1..size, others to 0."""
+    seen, words = np.zeros(size + 1), 0
+    for found in beginnings(text):
+        seen += np.bincount(place[found.ravel()], minlength=size + 1)
+        words += found.shape[1]
+    return (seen[1:] * 50 / max(1, words)).astype(np.float32)
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label_rows: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """Chosen beginnings (bucket to place) and weights of the toxicity scorer; None if nothing stands out."""
+    known = labels.where("toxic in (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
+    halves = [known.where(F.col("toxic") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(label_rows // 2) for v in (0, 1)]
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    sample = checkpointed(texts.join(F.broadcast(halves[0].union(halves[1])), "doc_id").select("text", "toxic").limit(2 * label_rows))
+
+    def count(batches: Iterator[dict]) -> Iterator[dict]:
+        for b in batches:
+            seen = np.zeros((2, 1 << BUCKET_BITS), np.int64)
+            for text, toxic in zip(b["text"], b["toxic"].to_pylist()):
+                present = np.zeros(1 << BUCKET_BITS, bool)
+                for found in beginnings(text.as_py()):
+                    present[found.ravel()] = True
+                seen[toxic] += present
+            used = np.flatnonzero(seen.any(axis=0))
+            yield {"bucket": used, "clean": seen[0][used], "toxic": seen[1][used]}
+
+    sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
+        return None
+    counted = map_rows(sample, count, "bucket long, clean long, toxic long").groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    table = counted.where(F.col("toxic") >= MIN_TOXIC).toArrow()  # at most 2 ** BUCKET_BITS rows
+    bucket, clean, toxic = (table[n].to_numpy() for n in ("bucket", "clean", "toxic"))
+    share = (clean + toxic) / (sizes[0] + sizes[1])
+    error = np.sqrt(share * (1 - share) * (1 / sizes[0] + 1 / sizes[1])) + 1e-9
+    chosen = np.sort(bucket[toxic / sizes[1] - clean / sizes[0] >= MIN_SIGMA * error])
+    if not len(chosen):
+        return None
+    place = np.zeros(1 << BUCKET_BITS, np.int32)
+    place[chosen] = np.arange(1, len(chosen) + 1)
+
+    def shares(batches: Iterator[dict]) -> Iterator[dict]:
+        for b in batches:
+            yield {"toxic": b["toxic"], "shares": pa.array([evidence_share(t.as_py(), place, len(chosen)).tobytes() for t in b["text"]], pa.binary())}
+
+    train = map_rows(sample, shares, "toxic int, shares binary").toArrow()
+    features = np.frombuffer(b"".join(train["shares"].to_pylist()), np.float32).reshape(-1, len(chosen))
+    return place, fit_linear(features, train["toxic"].to_numpy().astype(np.float32))
+
+
+def classify_quality(
+    docs: DataFrame, labels: DataFrame | None = None, train_rows: int = 4000, label_rows: int = 6000,
+    threshold: float = 0.5, toxic_threshold: float = 0.7,
+) -> DataFrame:
+    """Judge every document: record (its row), vote_posterior, score, toxicity (both 0 to 1) and keep.
 
     Vote patterns are counted over all documents. The linear scorer is fitted
     on ``train_rows`` documents, those with the smallest hash of their id
     and text. A text without words has score 0 and is not kept. If the votes
     never see a bad (or a good) document, nothing is there to learn and the
     posteriors decide.
+
+    ``labels`` (doc_id, toxic 0 or 1; nulls are ignored) marks some documents.
+    Up to ``label_rows`` of them, half of each kind, train the toxicity
+    scorer. Without labels, or if no word stands out, toxicity is 0.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     names = list(HEURISTICS)
@@ -152,10 +239,12 @@ def classify_quality(docs: DataFrame, train_rows: int = 4000, threshold: float =
             features[i] = np.frombuffer(row.as_buffer(), np.float16)
         weights = fit_linear(features, target.astype(np.float32))
 
+    toxic = None if labels is None else fit_toxicity(docs, labels, label_rows)
+
     def score(batches: Iterator[dict]) -> Iterator[dict]:
         low, high = np.array(list(HEURISTICS.values())).T
         for b in batches:
-            scores, posts = [], []
+            scores, posts, harm = [], [], []
             for text in b["record"].field("text"):
                 text = text.as_py()
                 values, features = describe(text)
@@ -163,8 +252,14 @@ def classify_quality(docs: DataFrame, train_rows: int = 4000, threshold: float =
                 value = post if weights is None else 1 / (1 + np.exp(-float(features @ weights[:-1] + weights[-1])))
                 scores.append(value if text and features.any() else 0.0)
                 posts.append(post)
-            yield {"record": b["record"], "vote_posterior": pa.array(posts, pa.float64()), "score": pa.array(scores, pa.float64())}
+                if toxic is not None:
+                    place, w = toxic
+                    harm.append(1 / (1 + np.exp(-float(evidence_share(text, place, len(w) - 1) @ w[:-1] + w[-1]))))
+                else:
+                    harm.append(0.0)
+            yield {"record": b["record"], "vote_posterior": pa.array(posts, pa.float64()), "score": pa.array(scores, pa.float64()),
+                   "toxicity": pa.array(harm, pa.float64())}
 
     records = docs.select(F.struct("*").alias("record"))
-    judged = map_rows(records, score, f"record {records.schema[0].dataType.simpleString()}, vote_posterior double, score double")
-    return judged.withColumn("keep", F.col("score") >= threshold)
+    judged = map_rows(records, score, f"record {records.schema[0].dataType.simpleString()}, vote_posterior double, score double, toxicity double")
+    return judged.withColumn("keep", (F.col("score") >= threshold) & (F.col("toxicity") < toxic_threshold))

@@ -57,9 +57,9 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality score and decision for all documents."""
-    judged = quality.classify_quality(read(spark, folder, "documents"))
-    return judged.select("record.doc_id", "keep", "score", "vote_posterior")
+    """Quality score, toxicity and decision for all documents."""
+    judged = quality.classify_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
+    return judged.select("record.doc_id", "keep", "score", "toxicity", "vote_posterior")
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,8 +16,8 @@ from condoledger.llm.queries import read, tokenizer_source
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier does not reject."""
-    return quality.classify_quality(docs).where("keep").select("record.*")
+    """Documents that the quality classifier does not reject as badly formed or toxic."""
+    return quality.classify_quality(docs, read(spark, sf_dir, "labels")).where("keep").select("record.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

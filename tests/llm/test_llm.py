@@ -138,6 +138,25 @@ def test_quality_on_held_out_documents(spark, docs, no_docs):
     assert quality.classify_quality(no_docs).count() == 0
 
 
+def test_toxic_documents_are_rejected(spark, docs, no_docs):
+    """Made-up insults mark a fifth of the documents; half of the documents are labelled."""
+    def text(i: int) -> str:
+        words = sentences(i, 80).split()
+        if i % 5 == 0:
+            words[10::25] = [f"{('grumblehead', 'snotwaffle')[i % 2]}{'s' * (i % 3)}"] * len(words[10::25])
+        elif i % 7 == 0:
+            words[40] = "grumblehead"  # said once, not an attack
+        return " ".join(words)
+
+    frame = spark.createDataFrame([(i, text(i), 1, "") for i in range(600)], SCHEMA)
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(300)] + [(3, None), (None, 1), (5, 1)], "doc_id long, toxic int")
+    judged = quality.classify_quality(frame, labels).where("record.doc_id >= 300").collect()
+    assert sum(r.keep == (r.record.doc_id % 5 != 0) for r in judged) >= 297
+    for odd in (labels, labels.limit(0)):
+        assert quality.classify_quality(docs, odd).count() == docs.count()
+        assert quality.classify_quality(no_docs, odd).count() == 0
+
+
 def test_shards_follow_weights_and_grow_in_place(spark, docs, no_docs):
     ids = spark.range(4000).select(sharding.rendezvous_shard(F.col("id"), [1, 3]).alias("s"))
     assert 2850 < ids.where("s = 1").count() < 3150
