@@ -9,7 +9,7 @@ tables; none collects data to the Spark driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from condoledger.functions.rules import (
@@ -17,6 +17,7 @@ from condoledger.functions.rules import (
     kept_status,
     money_sum,
     month_format,
+    month_index,
     parsed_month,
 )
 from condoledger.schema import BOLETO_COLUMNS, STATUS_OPEN, STATUS_SETTLED
@@ -207,3 +208,24 @@ def units_without_invoices(lojas: DataFrame, contas: DataFrame, condos: DataFram
         .select("IDCond", "NumLoja", "Resumo")
         .orderBy("IDCond", "NumLoja")
     )
+
+
+def missing_billing_months(lojas: DataFrame, contas: DataFrame, boleto: DataFrame) -> DataFrame:
+    """Months in which a unit was not billed between two billed months, one row per gap."""
+    billed = boleto.select("NossoNumCNAB", month_index(parsed_month(F.col("MesReferencia"))).alias("month")).where("month is not null")
+    months = (
+        contas.select("NossoNumCNAB", "IDCond", "NumLoja")
+        .join(lojas.select("IDCond", "NumLoja"), ["IDCond", "NumLoja"], "left_semi")
+        .join(billed, "NossoNumCNAB")
+        .select("IDCond", "NumLoja", "month")
+        .distinct()
+    )
+    before = F.lag("month").over(Window.partitionBy("IDCond", "NumLoja").orderBy("month"))
+    text = lambda month: F.format_string("%04d-%02d", F.floor(month / 12), month % 12 + 1)
+    return months.withColumn("before", before).where("month - before > 1").select(
+        "IDCond",
+        "NumLoja",
+        text(F.col("before") + 1).alias("gap_start"),
+        text(F.col("month") - 1).alias("gap_end"),
+        (F.col("month") - F.col("before") - 1).cast("int").alias("months"),
+    )

@@ -19,7 +19,7 @@ by calendar instead of text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from condoledger.functions.rules import (
@@ -149,6 +149,26 @@ def select_condos(
     raise ValueError(f"match must be 'like' or 'exact', not {match!r}")
 
 
+def unit_statement(tables: BillingTables, keys: DataFrame) -> DataFrame:
+    """Each unit's invoices by due date, numbered, with the balance open after each.
+
+    Units with equal numbers in different condominiums have their own
+    statements. Settled invoices are listed but do not change the balance.
+    """
+    order = ["DataVencimento", "NossoNumCNAB", "MesReferencia", "DataPagamento", "Valor", "ValorPagamento", "Situacao"]
+    unit = Window.partitionBy("report_key", "IDCond", "NumLoja").orderBy(*(F.col(c).asc_nulls_last() for c in order), "Resumo")
+    so_far = unit.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    still_open = F.when(F.col("Status") == STATUS_LABEL_OPEN, F.col("Valor"))
+    rows = detail_rows(tables, name_matches(tables.condominios, keys), by_identity=True).select(
+        "*",
+        F.row_number().over(unit).alias("Linha"),
+        F.round(F.coalesce(F.sum(still_open).over(so_far), F.lit(0)), 2).cast("decimal(38,2)").alias("Saldo_Em_Aberto"),
+    )
+    lines = format_detail(rows, order=False, carry=("IDCond", "Linha", "Saldo_Em_Aberto"))
+    first = ["report_key", "IDCond", "Condominio", "Unidade", "Linha"]
+    return lines.select(*first, *(c for c in lines.columns if c not in first)).orderBy("report_key", "Unidade", "IDCond", "Linha")
+
+
 # ---------------------------------------------------------- unit summary
 
 

@@ -100,6 +100,10 @@ def unit_summary_by_unit_identity(spark: SparkSession, root: str) -> DataFrame:
     return reports.unit_summary(_tables(spark, root), _keys(spark, root), by_identity=True)
 
 
+def unit_statement(spark: SparkSession, root: str) -> DataFrame:
+    return reports.unit_statement(_tables(spark, root), _keys(spark, root))
+
+
 def report_stats(spark: SparkSession, root: str) -> DataFrame:
     tables, keys = _tables(spark, root), _keys(spark, root)
     rows = reports.detail_rows(
@@ -254,6 +258,11 @@ def units_without_invoices(spark: SparkSession, root: str) -> DataFrame:
     return quality.units_without_invoices(t.lojas, t.contas, t.condominios)
 
 
+def missing_billing_months(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return quality.missing_billing_months(t.lojas, t.contas, t.boleto)
+
+
 # -------------------------------------------------------------- change feed
 
 
@@ -262,11 +271,11 @@ def _changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def change_feed_dedup(spark: SparkSession, root: str) -> DataFrame:
-    return changes.dedup_changes(_changes(spark, root)).orderBy("change_seq")
+    return changes.dedup_changes(_changes(spark, root))
 
 
 def invoice_versions(spark: SparkSession, root: str) -> DataFrame:
-    return changes.invoice_versions(_changes(spark, root)).orderBy("NossoNumCNAB", "change_seq")
+    return changes.invoice_versions(_changes(spark, root))
 
 
 def boleto_changes_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -395,6 +404,15 @@ def weekly_reports_run(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def report_runs_status(spark: SparkSession, root: str) -> DataFrame:
+    """The state of two runs: a weekly run that ended, and one stopped before the portfolio report."""
+    tables, control = _tables(spark, root), _control(spark, root)
+    output = fresh_work_dir(spark, "reports")
+    jobs.run_weekly(spark, tables, control, output, dt.datetime(2026, 3, 2, 6))
+    jobs.run_individual_reports(spark, tables, control, output, "20260309_060000")
+    return jobs.runs_status(spark, output)
+
+
 def output_audit(spark: SparkSession, root: str) -> DataFrame:
     """Write today's per-entry and portfolio reports, then audit the day."""
     tables, control = _tables(spark, root), _control(spark, root)

@@ -83,7 +83,8 @@ class SlugCollisionError(ValueError):
 
 def require_unique_slugs(control: DataFrame) -> None:
     """Refuse to run a report job when two active keys share a slug."""
-    clashes = slug_collisions(control).limit(20).collect()
+    found = slug_collisions(control)
+    clashes = found.limit(20).collect()
     if clashes:
         listed = ", ".join(f"{r.report_key!r}->{r.report_slug!r}" for r in clashes)
-        raise SlugCollisionError(f"active control keys share an output slug: {listed}")
+        raise SlugCollisionError(f"active control keys share an output slug ({found.count()} keys): {listed}")
