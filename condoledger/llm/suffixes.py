@@ -35,6 +35,7 @@ BLOCK = 1 << 19  # bytes hashed at once
 # Contexts of one anchor that one suffix array takes; the windows of more
 # are counted by their hashes instead, spread over all tasks.
 CROWD = 2000
+SALTS = 64  # parts in which the contexts of one anchor meet the list of such crowds
 
 
 def suffix_array(text: Sequence[int]) -> list[int]:
@@ -281,19 +282,27 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         again = same | np.append(same[1:], False)
         # Copies within the task are settled here; the first of them stands for all elsewhere.
         columns = {n: c[order] for n, c in columns.items()} | {"settled": again, "stands": ~same}
+        # Where the task sees several contexts of an anchor, one of them meets the anchor's other
+        # tasks and the rest only their copies, so a common anchor does not fill one task.
+        leads = np.append(True, np.diff(columns["gram"]) != 0)
+        anchor = np.cumsum(leads) - 1
+        columns["varied"] = np.bincount(anchor, columns["stands"])[anchor] > 1
+        columns["part"] = np.where(leads, 0, columns["context"])
         for at in range(0, len(order), 100_000):
             yield {n: pa.array(c[at : at + 100_000]) for n, c in columns.items()}
 
-    kinds = "gram long, context long, key long, first int, windows int, before int, settled boolean, stands boolean"
+    kinds = "gram long, context long, key long, first int, windows int, before int, settled boolean, stands boolean, varied boolean, part long"
     found = map_rows(rows.select("text", "key"), find, kinds)
     # Rows that stand for none need no partner; they are dealt out evenly.
     found = found.withColumn("gram", F.when(F.col("stands"), F.col("gram")).otherwise(F.xxhash64("key", "first")))
-    meet, equal = Window.partitionBy("gram", "stands"), Window.partitionBy("gram", "stands", "context")
+    meet, equal = Window.partitionBy("gram", "stands", "part"), Window.partitionBy("gram", "stands", "part", "context")
     judged = checkpointed(
-        found.withColumn("copies", F.count("*").over(equal)).withColumn("others", F.count("*").over(meet))
+        found.withColumns({"copies": F.count("*").over(equal), "varied": F.max("varied").over(equal)})
+        .withColumn("others", F.count("*").over(meet))
         .withColumn("number", F.row_number().over(equal.orderBy("key", "first")))
         .withColumn("settled", F.col("settled") | (F.col("stands") & (F.col("copies") > 1)))
-        .withColumn("compared", F.col("stands") & (F.col("others") > F.col("copies")) & (F.col("number") == 1))
+        .withColumn("varied", F.col("varied") | (F.col("others") > F.col("copies")))
+        .withColumn("compared", F.col("stands") & F.col("varied") & (F.col("number") == 1))
         .where("settled OR compared")
         .select("gram", "key", _packed_place().alias("place"))  # few wide rows are written
     )
@@ -352,8 +361,9 @@ def _cut_contexts(packed: DataFrame, wanted: DataFrame, length: int) -> DataFram
 
 def _compare_contexts(contexts: DataFrame, length: int) -> DataFrame:
     """Spans (key, first, last) that different contexts of an anchor share."""
-    contexts = checkpointed(contexts)
-    crowds = contexts.groupBy("gram").count().where(F.col("count") > CROWD).select("gram")
+    contexts = checkpointed(contexts).withColumn("salt", F.pmod(F.xxhash64("key", "first"), F.lit(SALTS)).cast("int"))
+    crowds = contexts.groupBy("gram").count().where(F.col("count") > CROWD).select(
+        "gram", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     span = "key long, first int, last int"
 
     def compare(batches: Iterator[dict]) -> Iterator[dict]:
@@ -376,7 +386,7 @@ def _compare_contexts(contexts: DataFrame, length: int) -> DataFrame:
         close()
         yield _table(out, key=pa.int64(), first=pa.int32(), last=pa.int32())
 
-    few = contexts.join(crowds, "gram", "left_anti").repartition("gram").sortWithinPartitions("gram")
+    few = contexts.join(crowds, ["gram", "salt"], "left_anti").repartition("gram").sortWithinPartitions("gram")
     found = map_rows(few.select("gram", "key", "first", "before", "settled", "context"), compare, span)
 
     def hashed(batches: Iterator[dict]) -> Iterator[dict]:
@@ -388,7 +398,7 @@ def _compare_contexts(contexts: DataFrame, length: int) -> DataFrame:
             yield {"key": b["key"].take(pa.array(of)), "first": pa.array((b["first"].to_numpy()[of] + place).astype(np.int32)),
                    "settled": b["settled"].take(pa.array(of)), "window": pa.array(hashes, pa.binary())}
 
-    many = contexts.join(crowds, "gram", "left_semi").select("key", "first", "settled", "context").repartition("key", "first")
+    many = contexts.join(crowds, ["gram", "salt"], "left_semi").select("key", "first", "settled", "context").repartition("key", "first")
     windows = map_rows(many, hashed, "key long, first int, settled boolean, window binary")
     again = windows.groupBy("window").count().where("count > 1").select("window")
     shared = windows.where("NOT settled").join(again, "window", "left_semi")

@@ -104,8 +104,8 @@ def test_close_fingerprints_are_linked_on_either_way(spark, crowded):
     assert {r.node: r.component for r in found} == {a: g for a, g in group.items() if a != g}
 
 
-def test_repeated_passages_equal_brute_force(docs, no_docs):
-    texts = [(i, (t or "").encode()) for i, t, *_ in made_up_texts()]
+def unrepeated(texts: list[tuple[int | None, bytes]]) -> Counter:
+    """Each text without the bytes that a repeated string of 200 bytes covers, and how many those are."""
     seen = Counter(t[k : k + 200] for _, t in texts for k in range(len(t) - 199))
     want: Counter = Counter()
     for i, t in texts:
@@ -114,11 +114,26 @@ def test_repeated_passages_equal_brute_force(docs, no_docs):
             if seen[t[k : k + 200]] > 1:
                 gone[k : k + 200] = True
         want[i, np.frombuffer(t, np.uint8)[~gone].tobytes(), int(gone.sum())] += 1
+    return want
+
+
+def test_repeated_passages_equal_brute_force(docs, no_docs):
     rows = suffixes.remove_repeats(docs).select("record.doc_id", "text", "n_removed").collect()
+    want = unrepeated([(i, (t or "").encode()) for i, t, *_ in made_up_texts()])
     assert Counter((r.doc_id, bytes(r.text), r.n_removed) for r in rows) == want
     assert suffixes.remove_repeats(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("crowd", [suffixes.CROWD, 5])
+def test_common_passage_between_changing_neighbours(spark, monkeypatch, crowd):
+    """A passage in many documents of many tasks, where some neighbours repeat and others do not."""
+    monkeypatch.setattr(suffixes, "CROWD", crowd)
+    passage = sentences(0, 24)
+    texts = [(i, " ".join((sentences(100 + i % 17, 30), passage, sentences(200 + i % 23, 30 + i % 3)))) for i in range(150)]
+    rows = suffixes.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string").repartition(7)).collect()
+    assert Counter((r.record.doc_id, bytes(r.text), r.n_removed) for r in rows) == unrepeated([(i, t.encode()) for i, t in texts])
+
+
 def test_suffix_array_equals_sorted_suffixes():
     draw = random.Random(6)
     for _ in range(500):
