@@ -310,7 +310,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     spans = judged.where("settled").select("key", "first", (F.col("first") + F.col("windows") - 1 + length).alias("last"))
 
     packed = _packed_texts(rows)
-    contexts = _cut_contexts(packed, judged.where("compared").drop("compared"), length)
+    contexts = _cut_contexts(packed, _with_crowds(judged.where("compared").drop("compared")), length)
     return _cut_spans(packed, spans.unionByName(_compare_contexts(contexts, length)))
 
 
@@ -342,28 +342,38 @@ def _table(rows: list[tuple], **types: pa.DataType) -> dict:
     return {n: pa.array(c, t) for (n, t), c in zip(types.items(), columns)}
 
 
+def _with_crowds(wanted: DataFrame) -> DataFrame:
+    """Mark the contexts of anchors that have too many for one suffix array."""
+    salted = wanted.withColumn("salt", F.pmod(F.xxhash64("key", "first"), F.lit(SALTS)).cast("int"))
+    crowds = wanted.groupBy("gram").count().where(F.col("count") > CROWD).select(
+        "gram", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"), F.lit(True).alias("crowd"))
+    return salted.join(crowds, ["gram", "salt"], "left").drop("salt").na.fill(False, ["crowd"])
+
+
 def _cut_contexts(packed: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """The bytes of the wanted contexts."""
-    places = wanted.groupBy("key").agg(F.collect_list(F.struct("gram", "first", "windows", "before", "settled")).alias("places"))
+    """The bytes of the wanted contexts, once per task for repeated rows."""
+    places = wanted.groupBy("key").agg(F.collect_list(F.struct("gram", "first", "windows", "before", "settled", "crowd")).alias("places"))
 
     def cut(batches: Iterator[dict]) -> Iterator[dict]:
-        unpack = ZstdDecompressor().decompress
+        unpack, done = ZstdDecompressor().decompress, set()
         for b in batches:
             out = []
             for key, text, found in zip(b["key"].to_pylist(), b["text"], b["places"].to_pylist()):
+                if key in done:
+                    continue
+                done.add(key)
                 text = unpack(text.as_py())
-                out += [(p["gram"], key, p["first"], p["before"], p["settled"], text[p["first"] : p["first"] + p["windows"] - 1 + length]) for p in found]
-            yield _table(out, gram=pa.int64(), key=pa.int64(), first=pa.int32(), before=pa.int32(), settled=pa.bool_(), context=pa.binary())
+                out += [(p["gram"], key, p["first"], p["before"], p["settled"], p["crowd"],
+                         text[p["first"] : p["first"] + p["windows"] - 1 + length]) for p in found]
+            yield _table(out, gram=pa.int64(), key=pa.int64(), first=pa.int32(), before=pa.int32(), settled=pa.bool_(), crowd=pa.bool_(), context=pa.binary())
 
     return map_rows(packed.join(places, "key").select("key", "text", "places"), cut,
-                    "gram long, key long, first int, before int, settled boolean, context binary")
+                    "gram long, key long, first int, before int, settled boolean, crowd boolean, context binary")
 
 
 def _compare_contexts(contexts: DataFrame, length: int) -> DataFrame:
     """Spans (key, first, last) that different contexts of an anchor share."""
-    contexts = checkpointed(contexts).withColumn("salt", F.pmod(F.xxhash64("key", "first"), F.lit(SALTS)).cast("int"))
-    crowds = contexts.groupBy("gram").count().where(F.col("count") > CROWD).select(
-        "gram", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    contexts = checkpointed(contexts)
     span = "key long, first int, last int"
 
     def compare(batches: Iterator[dict]) -> Iterator[dict]:
@@ -386,7 +396,7 @@ def _compare_contexts(contexts: DataFrame, length: int) -> DataFrame:
         close()
         yield _table(out, key=pa.int64(), first=pa.int32(), last=pa.int32())
 
-    few = contexts.join(crowds, ["gram", "salt"], "left_anti").repartition("gram").sortWithinPartitions("gram")
+    few = contexts.where("NOT crowd").repartition("gram").sortWithinPartitions("gram")
     found = map_rows(few.select("gram", "key", "first", "before", "settled", "context"), compare, span)
 
     def hashed(batches: Iterator[dict]) -> Iterator[dict]:
@@ -398,7 +408,7 @@ def _compare_contexts(contexts: DataFrame, length: int) -> DataFrame:
             yield {"key": b["key"].take(pa.array(of)), "first": pa.array((b["first"].to_numpy()[of] + place).astype(np.int32)),
                    "settled": b["settled"].take(pa.array(of)), "window": pa.array(hashes, pa.binary())}
 
-    many = contexts.join(crowds, ["gram", "salt"], "left_semi").select("key", "first", "settled", "context").repartition("key", "first")
+    many = contexts.where("crowd").select("key", "first", "settled", "context").repartition("key", "first")
     windows = map_rows(many, hashed, "key long, first int, settled boolean, window binary")
     again = windows.groupBy("window").count().where("count > 1").select("window")
     shared = windows.where("NOT settled").join(again, "window", "left_semi")
