@@ -404,6 +404,22 @@ def weekly_reports_run(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def collection_notices_job(spark: SparkSession, root: str) -> DataFrame:
+    """Collection notices for the debt overdue on 1 March 2026."""
+    return jobs.run_collection_notices(
+        spark, _tables(spark, root), _control(spark, root), fresh_work_dir(spark, "notices"),
+        jobs.run_id_of(_now()), dt.date(2026, 3, 1),
+    )
+
+
+def report_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Account for every invoice: in the per-entry reports, or why not."""
+    return jobs.run_report_reconciliation(
+        spark, _tables(spark, root), _control(spark, root), fresh_work_dir(spark, "reconciliation"),
+        jobs.run_id_of(_now()),
+    )
+
+
 def report_runs_status(spark: SparkSession, root: str) -> DataFrame:
     """The state of two runs: a weekly run that ended, and one stopped before the portfolio report."""
     tables, control = _tables(spark, root), _control(spark, root)
