@@ -4,7 +4,8 @@ Trust starts at hosts that the rules allow and follows the links: pages link
 to what they trust. Distrust starts at hosts that the rules block and runs
 against the links: who links to a blocked host is suspect. Both are
 personalised PageRank vectors over weighted host edges. A host without a
-rule is blocked if its distrust clearly exceeds its trust.
+rule is blocked if its distrust clearly exceeds its trust and is not just a
+trace of what reaches the host from all pages.
 """
 
 from __future__ import annotations
@@ -71,12 +72,14 @@ def personalised_rank(edges: DataFrame, seeds: DataFrame, damping: float = 0.85,
     return rank
 
 
-def judge_urls(pages: DataFrame, edges: DataFrame, rules: Sequence[Rule], ratio: float = 2.0, floor: float = 1e-4) -> DataFrame:
+def judge_urls(pages: DataFrame, edges: DataFrame, rules: Sequence[Rule], ratio: float = 2.0, floor: float = 0.01) -> DataFrame:
     """Judge every page's URL: the longest rule decides, else the host's trust and distrust.
 
     A host's seed share is the part of the allowed (blocked) pages it holds.
-    Hosts are blocked from a distrust of ``floor`` that is at least ``ratio``
-    times their trust. Returns page_id, host, path, rule, verdict, trust and
+    Hosts are blocked if their distrust is at least ``ratio`` times their
+    trust, and if at least the part ``floor`` of what they would get against
+    the links from all pages comes from blocked ones. Neither depends on how
+    many hosts there are. Returns page_id, host, path, rule, verdict, trust and
     distrust. Null or malformed URLs have an empty host, which no link reaches.
     """
     host, path = split_url(F.col("url"))
@@ -84,16 +87,20 @@ def judge_urls(pages: DataFrame, edges: DataFrame, rules: Sequence[Rule], ratio:
     urls = urls.withColumn("found", longest_rule(F.col("host"), F.col("path"), rules))
     seen = checkpointed(urls.groupBy("host", F.col("found.verdict").alias("verdict")).count().where("host <> ''"))
 
-    def seeds(verdict: str) -> DataFrame:
-        own = seen.where(F.col("verdict") == verdict)
+    def seeds(own: DataFrame) -> tuple[DataFrame, int]:
         total = own.agg(F.sum("count")).first()[0] or 1
-        return own.select("host", (F.col("count") / F.lit(total)).alias("share"))
+        return own.groupBy("host").agg((F.sum("count") / F.lit(total)).alias("share")), total
 
-    trust = personalised_rank(edges, seeds("allow")).withColumnRenamed("score", "trust")
+    allowed, _ = seeds(seen.where("verdict = 'allow'"))
+    blocked, n_blocked = seeds(seen.where("verdict = 'block'"))
+    every, n_every = seeds(seen)
+    trust = personalised_rank(edges, allowed).withColumnRenamed("score", "trust")
     back = edges.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
-    distrust = personalised_rank(back, seeds("block")).withColumnRenamed("score", "distrust")
-    scores = trust.join(distrust, "host", "full").na.fill(0.0, ["trust", "distrust"])
-    judged = F.when((F.col("distrust") >= floor) & (F.col("distrust") >= ratio * F.col("trust")), "block").otherwise("allow")
+    distrust = personalised_rank(back, blocked).withColumnRenamed("score", "distrust")
+    reach = personalised_rank(back, every).withColumnRenamed("score", "reach")
+    scores = trust.join(distrust, "host", "full").join(reach, "host", "left").na.fill(0.0, ["trust", "distrust"])
+    from_blocked = F.col("distrust") * n_blocked / (F.col("reach") * n_every)
+    judged = F.when((from_blocked >= floor) & (F.col("distrust") >= ratio * F.col("trust")), "block").otherwise("allow")
     return urls.join(scores, "host", "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
         F.coalesce("found.verdict", judged).alias("verdict"),

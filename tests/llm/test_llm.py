@@ -198,6 +198,16 @@ def test_trust_and_distrust_spread_over_links(spark):
     assert links.judge_urls(pages.limit(0), links.host_edges(pages.limit(0)), URL_RULES).count() == 0
 
 
+@pytest.mark.parametrize("copies", [1, 12_000])
+def test_url_verdicts_do_not_depend_on_the_number_of_hosts(spark, copies):
+    """Made-up farms that each link to a blocked host of their own."""
+    rows = [row for i in range(copies) for row in (
+        (2 * i, f"http://bad{i}.com/de/1", ""), (2 * i + 1, f"http://farm{i}.net/", f'<a href="http://bad{i}.com/">'))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    judged = links.judge_urls(pages, links.host_edges(pages), URL_RULES)
+    assert judged.where("verdict = 'block'").count() == 2 * copies
+
+
 def made_up_vectors() -> list[tuple]:
     draw = np.random.default_rng(7)
     base = draw.normal(size=(40, 16))
