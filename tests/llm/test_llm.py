@@ -264,3 +264,20 @@ def test_language_model_beats_word_counts_on_held_out_documents(spark, docs, no_
     odd = language.score_documents(docs, F.coalesce(F.col("doc_id") % 5 == 1, F.lit(False))).collect()
     assert Counter((r.doc_id, r.n_tokens) for r in odd) == Counter((i, len((t or "").encode().split()) + 1) for i, t, *_ in made_up_texts())
     assert language.score_documents(no_docs, F.lit(False)).count() == 0
+
+
+def test_word_classes_are_learned_from_all_training_documents(spark):
+    """The same made-up word order, but no words in the documents of the first gradient update."""
+    follow = {w: WORDS[(3 * i) % len(WORDS) : (3 * i) % len(WORDS) + 3] or WORDS[:3] for i, w in enumerate(WORDS)}
+
+    def chain(seed: int) -> str:
+        draw, words = random.Random(seed), ["the"]
+        for _ in range(80):
+            words.append(draw.choice(follow[words[-1]]))
+        return " ".join(words)
+
+    first = F.pmod(F.xxhash64("doc_id"), F.lit(language.UPDATES)) == 0
+    rows = spark.createDataFrame([(i, chain(i), 1, "") for i in range(300)], SCHEMA).withColumn("text", F.when(~first, F.col("text")))
+    held_out = language.score_documents(rows, F.col("doc_id") % 5 == 1).where("held_out")
+    base, score = held_out.agg(F.sum("base_score"), F.sum("score")).first()
+    assert score > 0.9 * base, score / base
