@@ -76,8 +76,7 @@ def describe(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     count = len(words)
     least = max(20, count)  # one odd word says little in a short text
     echoes = sum(map(eq, words, words[1:])) / least
-    window = max(1, count // 20)
-    varied = sum(len(set(words[i : i + 20])) for i in range(0, window * 20, 20)) / min(count, window * 20)
+    varied = sum(len(set(words[i : i + 20])) for i in range(0, count, 20)) / count
     values = np.array([
         one[2] / max(1, one[1] + one[2]), one[5] / max(1, len(data) - one[0]), pair / least,
         (ends + (CLASS[data[-1]] == 5)) / least, echoes, 1 - varied])

@@ -150,6 +150,11 @@ def test_quality_on_held_out_documents(spark, docs, no_docs):
     assert right >= 390
     odd = {r.record.doc_id: r.keep for r in quality.classify_quality(docs).collect()}
     assert not odd[0] and not odd[1] and odd[10]
+def test_monotony_counts_every_word():
+    words = [f"w{i}" for i in range(20)] + ["again"] * 19
+    assert quality.describe(" ".join(words))[0][-1] == pytest.approx(18 / 39)
+
+
     assert quality.classify_quality(no_docs).count() == 0
 
 
