@@ -228,7 +228,7 @@ def _merged(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return first[new], last[np.append(np.flatnonzero(new)[1:], len(first)) - 1]
 
 
-def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, whole_characters: bool = False) -> DataFrame:
     """Remove every byte that a repeated string of ``length`` bytes covers.
 
     Returns record (the row without its text), text (the remaining bytes,
@@ -236,6 +236,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     every row. A null text is empty.
     Strings are judged on the input and never cross documents. Repeated rows
     are documents of their own, so their texts go from ``length`` bytes on.
+    With ``whole_characters``, a character that a removed run cuts goes too.
     """
     rows = docs.select(
         F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("record"),
@@ -311,7 +312,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     packed = _packed_texts(rows)
     contexts = _cut_contexts(packed, _with_crowds(judged.where("compared").drop("compared")), length)
-    return _cut_spans(packed, spans.unionByName(_compare_contexts(contexts, length)))
+    return _cut_spans(packed, spans.unionByName(_compare_contexts(contexts, length)), whole_characters)
 
 
 def _packed_place() -> Column:
@@ -415,7 +416,17 @@ def _compare_contexts(contexts: DataFrame, length: int) -> DataFrame:
     return found.unionByName(shared.select("key", "first", (F.col("first") + length).alias("last")))
 
 
-def _cut_spans(packed: DataFrame, spans: DataFrame) -> DataFrame:
+def _whole_characters(text: bytes, first: int, last: int) -> tuple[int, int]:
+    """The span, extended over the UTF-8 characters that it cuts."""
+    inside = lambda at: at < len(text) and text[at] & 0xC0 == 0x80
+    while first > 0 and inside(first):
+        first -= 1
+    while inside(last):
+        last += 1
+    return first, last
+
+
+def _cut_spans(packed: DataFrame, spans: DataFrame, whole_characters: bool) -> DataFrame:
     """All texts without their spans."""
     lists = spans.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
@@ -424,15 +435,17 @@ def _cut_spans(packed: DataFrame, spans: DataFrame) -> DataFrame:
         for b in batches:
             kept, counts = [], []
             for text, found in zip(b["text"], b["spans"]):
-                text, removed, runs = unpack(text.as_py()), 0, 0
+                text, runs = unpack(text.as_py()), 0
                 if found.is_valid and len(found):
                     flat = found.values.flatten()
                     first, last = _merged(flat[0].to_numpy(), flat[1].to_numpy())
-                    removed, runs = int((last - first).sum()), len(first)
-                    kept.append(b"".join(text[a:z] for a, z in zip([0, *last.tolist()], [*first.tolist(), len(text)])))
+                    first, last, runs = first.tolist(), last.tolist(), len(first)
+                    if whole_characters:
+                        first, last = zip(*(_whole_characters(text, a, z) for a, z in zip(first, last)))
+                    kept.append(b"".join(text[a:z] for a, z in zip([0, *last], [*first, len(text)])))
                 else:
                     kept.append(text)
-                counts.append((len(text), removed, runs))
+                counts.append((len(text), len(text) - len(kept[-1]), runs))
             yield {"record": b["record"], "text": pa.array(kept, pa.binary())} | _table(
                 counts, n_bytes=pa.int64(), n_removed=pa.int64(), n_spans=pa.int64())
 

@@ -27,9 +27,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents without the passages of 200 bytes and more that repeat; cut characters go."""
-    cut = suffixes.remove_repeats(docs)
+    cut = suffixes.remove_repeats(docs, whole_characters=True)
     text = F.col("text").cast("string")
-    text = F.when(F.col("n_removed") == 0, text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit("")))
     columns = {c: F.col("record")[c] for c in docs.columns if c != "text"} | {"text": text}
     if "n_chars" in columns:
         columns["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from condoledger.llm import bpe, language, lattice, links, packing, quality, search, sharding, simhash, suffixes
 from condoledger.llm.common import connected_components
 from condoledger.llm.queries import URL_RULES, tokenizer_source
@@ -134,6 +135,14 @@ def test_common_passage_between_changing_neighbours(spark, monkeypatch, crowd):
     assert Counter((r.record.doc_id, bytes(r.text), r.n_removed) for r in rows) == unrepeated([(i, t.encode()) for i, t in texts])
 
 
+def test_cut_characters_go_and_replacement_characters_stay(spark):
+    """Made-up texts whose common passage starts and ends within a character."""
+    passage = sentences(0, 60)
+    rows = [(0, f"first \ufffd here \u00e9{passage}\u00e9 one"), (1, f"second \u0129{passage}\u00e8 two")]
+    cut = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id: r.text for r in cut.collect()} == {0: "first \ufffd here  one", 1: "second  two"}
+
+
 def test_suffix_array_equals_sorted_suffixes():
     draw = random.Random(6)
     for _ in range(500):
