@@ -54,21 +54,30 @@ def host_edges(pages: DataFrame) -> DataFrame:
     )
 
 
-def personalised_rank(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 10) -> DataFrame:
-    """PageRank (host, score) that restarts at the seeds (host, share), whose shares sum to 1.
+def personalised_rank(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+    """PageRank that restarts at the seeds: host and any number of columns of shares, each with the sum 1.
 
-    Edges are (source, target, weight). What dead ends hold is not passed on.
+    Returns the same columns with each vector's scores. Edges are (source,
+    target, weight). What dead ends hold is not passed on. Ends when five
+    steps reach no new host and change the scores by less than ``tolerance``
+    in total.
     """
+    names = [c for c in seeds.columns if c != "host"]
     total = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     edges = checkpointed(edges.join(total, "source").select("source", "target", (F.col("weight") / F.col("total")).alias("part")))
-    rank = seeds.select("host", F.col("share").alias("score"))
-    for step in range(steps):
-        passed = edges.join(rank, edges.source == rank.host).select(
-            F.col("target").alias("host"), (damping * F.col("part") * F.col("score")).alias("score"))
-        rank = passed.unionByName(seeds.select("host", ((1 - damping) * F.col("share")).alias("score"))).groupBy("host").agg(
-            F.sum("score").alias("score"))
-        if step % 5 == 4:
-            rank = checkpointed(rank)
+    restart = seeds.select("host", *(((1 - damping) * F.col(n)).alias(n) for n in names))
+    rank, change, reached = seeds, 1.0, 1
+    while change >= tolerance or reached:
+        before = rank.select("host", *(F.col(n).alias("old_" + n) for n in names))
+        for _ in range(5):
+            passed = edges.join(rank, edges.source == rank.host).select(
+                F.col("target").alias("host"), *((damping * F.col("part") * F.col(n)).alias(n) for n in names))
+            rank = passed.unionByName(restart).groupBy("host").agg(*(F.sum(n).alias(n) for n in names))
+        rank = checkpointed(rank)
+        old = {n: F.coalesce("old_" + n, F.lit(0.0)) for n in names}
+        moved = sum(F.abs(F.col(n) - old[n]) for n in names)
+        new = sum(((F.col(n) > 0) & (old[n] == 0)).cast("int") for n in names)
+        change, reached = rank.join(before, "host", "left").agg(F.coalesce(F.sum(moved), F.lit(0.0)), F.coalesce(F.sum(new), F.lit(0))).first()
     return rank
 
 
@@ -87,18 +96,14 @@ def judge_urls(pages: DataFrame, edges: DataFrame, rules: Sequence[Rule], ratio:
     urls = urls.withColumn("found", longest_rule(F.col("host"), F.col("path"), rules))
     seen = checkpointed(urls.groupBy("host", F.col("found.verdict").alias("verdict")).count().where("host <> ''"))
 
-    def seeds(own: DataFrame) -> tuple[DataFrame, int]:
-        total = own.agg(F.sum("count")).first()[0] or 1
-        return own.groupBy("host").agg((F.sum("count") / F.lit(total)).alias("share")), total
-
-    allowed, _ = seeds(seen.where("verdict = 'allow'"))
-    blocked, n_blocked = seeds(seen.where("verdict = 'block'"))
-    every, n_every = seeds(seen)
-    trust = personalised_rank(edges, allowed).withColumnRenamed("score", "trust")
+    pages_of = lambda verdict: F.coalesce(F.sum(F.when(F.col("verdict") == verdict, F.col("count"))), F.lit(0))
+    sums = [pages_of("allow").alias("allow"), pages_of("block").alias("block"), F.coalesce(F.sum("count"), F.lit(0)).alias("every")]
+    hosts = seen.groupBy("host").agg(*sums)
+    n_allowed, n_blocked, n_every = (n or 1 for n in seen.agg(*sums).first())
+    trust = personalised_rank(edges, hosts.where("allow > 0").select("host", (F.col("allow") / n_allowed).alias("trust")))
     back = edges.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
-    distrust = personalised_rank(back, blocked).withColumnRenamed("score", "distrust")
-    reach = personalised_rank(back, every).withColumnRenamed("score", "reach")
-    scores = trust.join(distrust, "host", "full").join(reach, "host", "left").na.fill(0.0, ["trust", "distrust"])
+    against = personalised_rank(back, hosts.select("host", (F.col("block") / n_blocked).alias("distrust"), (F.col("every") / n_every).alias("reach")))
+    scores = trust.join(against, "host", "full").na.fill(0.0, ["trust", "distrust"])
     from_blocked = F.col("distrust") * n_blocked / (F.col("reach") * n_every)
     judged = F.when((from_blocked >= floor) & (F.col("distrust") >= ratio * F.col("trust")), "block").otherwise("allow")
     return urls.join(scores, "host", "left").select(

@@ -150,6 +150,11 @@ def test_suffix_array_equals_sorted_suffixes():
         assert suffixes.suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_monotony_counts_every_word():
+    words = [f"w{i}" for i in range(20)] + ["again"] * 19
+    assert quality.describe(" ".join(words))[0][-1] == pytest.approx(18 / 39)
+
+
 def test_quality_on_held_out_documents(spark, docs, no_docs):
     shout = lambda i: " ".join(w.upper() + "!!" for w in sentences(i, 40).split())
     echo = lambda i: " ".join(w + " " + w + " " + w for w in sentences(i, 30).split())
@@ -159,11 +164,6 @@ def test_quality_on_held_out_documents(spark, docs, no_docs):
     assert right >= 390
     odd = {r.record.doc_id: r.keep for r in quality.classify_quality(docs).collect()}
     assert not odd[0] and not odd[1] and odd[10]
-def test_monotony_counts_every_word():
-    words = [f"w{i}" for i in range(20)] + ["again"] * 19
-    assert quality.describe(" ".join(words))[0][-1] == pytest.approx(18 / 39)
-
-
     assert quality.classify_quality(no_docs).count() == 0
 
 
@@ -222,6 +222,15 @@ def test_url_verdicts_do_not_depend_on_the_number_of_hosts(spark, copies):
     assert judged.where("verdict = 'block'").count() == 2 * copies
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    rows = [(0, "http://h0.com/de/1", ""), *((i, f"http://h{i}.net/", f'<a href="http://h{i - 1}.{"net" if i > 1 else "com"}/">') for i in range(1, 31))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r for r in links.judge_urls(pages, links.host_edges(pages), URL_RULES).collect()}
+    assert found[15].verdict == "block"
+    for i in range(31):
+        assert found[i].distrust == pytest.approx(0.15 * 0.85**i)
+
+
 def made_up_vectors() -> list[tuple]:
     draw = np.random.default_rng(7)
     base = draw.normal(size=(40, 16))
