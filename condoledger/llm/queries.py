@@ -13,7 +13,9 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from condoledger.llm import bpe, language, lattice, links, packing, quality, search, sharding, simhash, suffixes
+from condoledger.llm import (
+    bpe, divergence, infill, language, lattice, links, packing, quality, search, sharding, simhash, suffixes, tiles,
+)
 from condoledger.llm.common import map_rows
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -102,3 +104,22 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all vectors with equal labels."""
     return lattice.near_duplicate_vectors(read(spark, folder, "embeddings"))
+
+
+def audited_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language diverge in their words."""
+    return divergence.audit_sources(read(spark, folder, "documents"))
+
+
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest vectors of every 20th vector."""
+    return tiles.nearest_vectors(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of all documents as fill-in-middle examples and of the texts restored from them."""
+    made = infill.fill_in_middle(read(spark, folder, "documents"))
+    checksum = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", checksum(F.col("output")).alias("output_sha256"),
+        checksum(infill.restored_text(F.col("output"), F.col("form"))).alias("restored_sha256"))
