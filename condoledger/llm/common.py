@@ -40,6 +40,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Write a result to a new folder of Parquet files that all machines share, and read it from there."""
+    path = session.fresh_work_dir(df.sparkSession, "corpus")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def map_rows(df: DataFrame, rows: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
     """Run ``rows`` over each partition's Arrow batches, given and returned as dicts of columns."""
 

@@ -12,8 +12,9 @@ divergence of p from q is the sum of (p - q) ** 2 / q over all kept terms.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from condoledger.llm.common import checkpointed, map_rows
+from condoledger.llm.common import checkpointed, map_rows, written
 
 # Runs of ASCII letters and of all characters beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# Distinct chunks that a task counts before it passes them on.
-CHUNKS = 400_000
+# Distinct chunks, summed over documents, that a task counts before it passes them on.
+COUNTED = 6_000_000
 
 # Shares (terms times sources) that one task compares.
 CELLS = 2_000_000
@@ -38,42 +39,51 @@ SCALE = 1_000_000_000
 
 
 def chunk_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences and documents of each chunk by language and source, from every task.
+    """Documents and occurrences of each chunk by language, from every task.
 
     ``docs`` has row (a number for each document), text, lang and source.
-    ``first`` and ``last`` are the smallest and largest row with the chunk.
+    Returns chunk, lang, docs, the first and last row with the chunk, and
+    the sources that have it with their counts.
     """
 
-    def flush(groups: dict) -> dict:
-        keys = [(lang, source, chunk) for (lang, source), found in groups.items() for chunk in found]
-        counts = [entry for found in groups.values() for entry in found.values()]
-        kinds = [pa.string(), pa.string(), pa.binary(), *[pa.int64()] * 4]
-        columns = [*zip(*keys), *zip(*counts)] if keys else [[]] * 7
-        names = ["lang", "source", "chunk", "n", "docs", "first", "last"]
-        return {name: pa.array(c, kind) for name, c, kind in zip(names, columns, kinds)}
+    def table(vocabulary: dict, langs: dict, sources: dict, counted: list[tuple]) -> dict:
+        chunk, n = (np.concatenate([c[i] for c in counted]) for i in (0, 1))
+        sizes = [len(c[0]) for c in counted]
+        lang, source, row = (np.repeat([c[i] for c in counted], sizes) for i in (2, 3, 4))
+        key = (chunk * len(langs) + lang) * len(sources) + source
+        order = np.argsort(key, kind="stable")
+        key, n, row = key[order], n[order], row[order]
+        by_source = np.flatnonzero(np.diff(key, prepend=-1))
+        pair, source = np.divmod(key[by_source], len(sources))
+        starts = np.flatnonzero(np.diff(pair, prepend=-1))  # of each chunk and language, among their sources
+        chunk, lang = np.divmod(pair[starts], len(langs))
+        rows, ends = by_source[starts], pa.array([*starts.tolist(), len(source)], pa.int32())
+        take = lambda names, places: pa.array(list(names)).take(pa.array(places))
+        return {
+            "chunk": take(vocabulary, chunk), "lang": take(langs, lang), "docs": np.diff(rows, append=len(key)),
+            "first": np.minimum.reduceat(row, rows), "last": np.maximum.reduceat(row, rows),
+            "sources": pa.ListArray.from_arrays(ends, take(sources, source)),
+            "counts": pa.ListArray.from_arrays(ends, pa.array(np.add.reduceat(n, by_source)))}
 
     def rows(batches: Iterator[dict]) -> Iterator[dict]:
-        groups, held = {}, 0
+        numbers = lambda: defaultdict(count().__next__)  # counts up with each new key
+        vocabulary, langs, sources, counted, held = numbers(), numbers(), numbers(), [], 0
         for batch in batches:
             columns = [batch[c].to_pylist() for c in ("lang", "source", "row")]
             for lang, source, row, text in zip(*columns, batch["text"]):
-                found = groups.setdefault((lang, source), {})
-                held -= len(found)
-                for chunk, n in Counter(text.as_py().split()).items():
-                    if (entry := found.get(chunk)) is None:
-                        found[chunk] = [n, 1, row, row]
-                    else:
-                        entry[0] += n
-                        entry[1] += 1
-                        entry[3] = row
-                held += len(found)
-                if held >= CHUNKS:
-                    yield flush(groups)
-                    groups, held = {}, 0
-        yield flush(groups)
+                if found := Counter(text.as_py().split()):
+                    chunks = np.fromiter(map(vocabulary.__getitem__, found), np.int64, len(found))
+                    n = np.fromiter(found.values(), np.int64, len(found))
+                    counted.append((chunks, n, langs[lang], sources[source], row))
+                    held += len(found)
+                if held >= COUNTED:
+                    yield table(vocabulary, langs, sources, counted)
+                    vocabulary, langs, sources, counted, held = numbers(), numbers(), numbers(), [], 0
+        if counted:
+            yield table(vocabulary, langs, sources, counted)
 
     given = docs.select("row", F.col("text").cast("binary").alias("text"), "lang", "source")
-    schema = "lang string, source string, chunk binary, n long, docs long, first long, last long"
+    schema = "chunk binary, lang string, docs long, first long, last long, sources array<string>, counts array<long>"
     return map_rows(given, rows, schema).withColumn("chunk", F.col("chunk").cast("string"))
 
 
@@ -87,21 +97,22 @@ def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     """
     if not 1 <= min_docs <= 3:
         raise ValueError("min_docs must be 1, 2 or 3")
-    parts = chunk_counts(docs).repartition("chunk")
-    chunks = parts.groupBy("chunk", "lang", "source").agg(
-        F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("first").alias("first"), F.max("last").alias("last"))
-    lowered = F.translate("chunk", UPPER, LOWER)
-    terms = parts.select("chunk").distinct().select(
-        "chunk", F.explode(F.regexp_extract_all(lowered, F.lit(TERM), F.lit(0))).alias("term"))
-    found = chunks.join(terms, "chunk")
+    parts = written(chunk_counts(docs))
+    sums = [F.sum("docs").alias("docs"), F.min("first").alias("first"), F.max("last").alias("last")]
+    chunks = parts.repartition("chunk").groupBy("chunk", "lang").agg(*sums).groupBy("chunk").agg(
+        F.collect_list(F.struct("lang", "docs", "first", "last")).alias("langs"))
+    terms = F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0))
+    found = written(chunks.select("chunk", "langs", F.explode(terms).alias("term")).select("chunk", "term", F.inline("langs")))
+
     enough = F.array(*(F.lit(-i).cast("long") for i in range(1, min_docs + 1)))
     seen = F.when(F.col("docs") >= min_docs, enough).otherwise(F.array("first", "last"))
     kept = (
         found.select("lang", "term", F.explode(seen).alias("doc")).distinct()
         .groupBy("lang", "term").count().where(F.col("count") >= min_docs)
     )
-    counts = found.groupBy("lang", "term", "source").agg(F.sum("n").alias("count"))
-    return counts.join(kept.select("lang", "term"), ["lang", "term"], "left_semi").select("lang", "source", "term", "count")
+    joined = found.select("chunk", "lang", "term").join(kept, ["lang", "term"], "left_semi").join(parts, ["chunk", "lang"])
+    counts = joined.select("lang", "term", F.inline(F.arrays_zip("sources", "counts")))
+    return counts.groupBy("lang", F.col("sources").alias("source"), "term").agg(F.sum("counts").alias("count"))
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
