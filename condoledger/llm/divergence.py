@@ -12,6 +12,7 @@ divergence of p from q is the sum of (p - q) ** 2 / q over all kept terms.
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -29,7 +30,7 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# Distinct chunks, summed over documents, that a task counts before it passes them on.
+# Counts that a task holds before it adds them up and passes them on.
 COUNTED = 6_000_000
 
 # Shares (terms times sources) that one task compares.
@@ -38,6 +39,38 @@ CELLS = 2_000_000
 SCALE = 1_000_000_000
 
 
+SUMS = "lang string, docs long, first long, last long, sources array<string>, counts array<long>"
+
+
+def numbers() -> defaultdict:
+    """A dict that numbers its keys from 0 as they are looked up."""
+    return defaultdict(count().__next__)
+
+
+def added_up(names: list, entries: list[np.ndarray]) -> tuple[np.ndarray, dict]:
+    """Add up counts by chunk, language and source: one row for each chunk and language.
+
+    ``names`` are the languages and sources. ``entries`` are the numbers of
+    chunk, language and source, occurrences, documents, and the first and
+    last document. Returns each row's chunk, and its sums as in ``SUMS``.
+    """
+    langs, sources = (pa.array(list(n), pa.string()) for n in names)
+    chunk, lang, source, *rest = entries
+    key = (chunk * len(langs) + lang) * len(sources) + source
+    order = np.argsort(key, kind="stable")
+    key, (n, docs, first, last) = key[order], (c[order] for c in rest)
+    by_source = np.flatnonzero(np.diff(key, prepend=-1))
+    pair, source = np.divmod(key[by_source], len(sources))
+    starts = np.flatnonzero(np.diff(pair, prepend=-1))  # of each chunk and language, among their sources
+    chunk, lang = np.divmod(pair[starts], len(langs))
+    rows, ends = by_source[starts], pa.array(np.append(starts, len(source)), pa.int32())
+    return chunk, {
+        "lang": langs.take(pa.array(lang)), "docs": np.add.reduceat(docs, rows),
+        "first": np.minimum.reduceat(first, rows), "last": np.maximum.reduceat(last, rows),
+        "sources": pa.ListArray.from_arrays(ends, sources.take(pa.array(source))),
+        "counts": pa.ListArray.from_arrays(ends, pa.array(np.add.reduceat(n, by_source)))}
+
+
 def chunk_counts(docs: DataFrame) -> DataFrame:
     """Documents and occurrences of each chunk by language, from every task.
 
@@ -46,27 +79,14 @@ def chunk_counts(docs: DataFrame) -> DataFrame:
     the sources that have it with their counts.
     """
 
-    def table(vocabulary: dict, langs: dict, sources: dict, counted: list[tuple]) -> dict:
-        chunk, n = (np.concatenate([c[i] for c in counted]) for i in (0, 1))
-        sizes = [len(c[0]) for c in counted]
-        lang, source, row = (np.repeat([c[i] for c in counted], sizes) for i in (2, 3, 4))
-        key = (chunk * len(langs) + lang) * len(sources) + source
-        order = np.argsort(key, kind="stable")
-        key, n, row = key[order], n[order], row[order]
-        by_source = np.flatnonzero(np.diff(key, prepend=-1))
-        pair, source = np.divmod(key[by_source], len(sources))
-        starts = np.flatnonzero(np.diff(pair, prepend=-1))  # of each chunk and language, among their sources
-        chunk, lang = np.divmod(pair[starts], len(langs))
-        rows, ends = by_source[starts], pa.array([*starts.tolist(), len(source)], pa.int32())
-        take = lambda names, places: pa.array(list(names)).take(pa.array(places))
-        return {
-            "chunk": take(vocabulary, chunk), "lang": take(langs, lang), "docs": np.diff(rows, append=len(key)),
-            "first": np.minimum.reduceat(row, rows), "last": np.maximum.reduceat(row, rows),
-            "sources": pa.ListArray.from_arrays(ends, take(sources, source)),
-            "counts": pa.ListArray.from_arrays(ends, pa.array(np.add.reduceat(n, by_source)))}
+    def table(vocabulary: dict, names: list, counted: list[tuple]) -> dict:
+        sizes = [len(found[0]) for found in counted]
+        chunk, n = (np.concatenate([found[i] for found in counted]) for i in (0, 1))
+        lang, source, row = (np.repeat([found[i] for found in counted], sizes) for i in (2, 3, 4))
+        chunk, sums = added_up(names, [chunk, lang, source, n, np.ones_like(n), row, row])
+        return {"chunk": pa.array(list(vocabulary), pa.binary()).take(pa.array(chunk)), **sums}
 
     def rows(batches: Iterator[dict]) -> Iterator[dict]:
-        numbers = lambda: defaultdict(count().__next__)  # counts up with each new key
         vocabulary, langs, sources, counted, held = numbers(), numbers(), numbers(), [], 0
         for batch in batches:
             columns = [batch[c].to_pylist() for c in ("lang", "source", "row")]
@@ -77,14 +97,49 @@ def chunk_counts(docs: DataFrame) -> DataFrame:
                     counted.append((chunks, n, langs[lang], sources[source], row))
                     held += len(found)
                 if held >= COUNTED:
-                    yield table(vocabulary, langs, sources, counted)
+                    yield table(vocabulary, [langs, sources], counted)
                     vocabulary, langs, sources, counted, held = numbers(), numbers(), numbers(), [], 0
         if counted:
-            yield table(vocabulary, langs, sources, counted)
+            yield table(vocabulary, [langs, sources], counted)
 
     given = docs.select("row", F.col("text").cast("binary").alias("text"), "lang", "source")
-    schema = "chunk binary, lang string, docs long, first long, last long, sources array<string>, counts array<long>"
-    return map_rows(given, rows, schema).withColumn("chunk", F.col("chunk").cast("string"))
+    return map_rows(given, rows, f"chunk binary, {SUMS}").withColumn("chunk", F.col("chunk").cast("string"))
+
+
+def chunk_terms(parts: DataFrame) -> DataFrame:
+    """Bring the tasks' counts of each chunk together, and split it into its terms once.
+
+    Returns terms and the sums. A chunk's counts may take several rows, each
+    of other documents, where they are too many to hold.
+    """
+    term, lower = re.compile(TERM), str.maketrans(UPPER, LOWER)
+
+    def table(held: list[dict]) -> dict:
+        column = lambda name: pa.chunked_array([b[name] for b in held]).combine_chunks()
+        coded = {n: column(n).dictionary_encode() for n in ("chunk", "lang")}
+        sources = column("sources")
+        row, source = pc.list_parent_indices(sources).to_numpy(), sources.flatten().dictionary_encode()
+        once = np.diff(row, prepend=-1) > 0  # a row's documents count with its first source
+        chunk, lang, docs, first, last = (c.to_numpy()[row] for c in (
+            coded["chunk"].indices, coded["lang"].indices, column("docs"), column("first"), column("last")))
+        names = [coded["lang"].dictionary.to_pylist(), source.dictionary.to_pylist()]
+        chunk, sums = added_up(names, [c.astype(np.int64) for c in (
+            chunk, lang, source.indices.to_numpy(), column("counts").flatten().to_numpy(), docs * once, first, last)])
+        terms = [term.findall(c.translate(lower)) for c in coded["chunk"].dictionary.to_pylist()]
+        return {"terms": pa.array(terms, pa.list_(pa.string())).take(pa.array(chunk)), **sums}
+
+    def rows(batches: Iterator[dict]) -> Iterator[dict]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch["sources"].flatten())
+            if size >= COUNTED:
+                yield table(held)
+                held, size = [], 0
+        if size:
+            yield table(held)
+
+    return map_rows(parts.repartition("chunk"), rows, f"terms array<string>, {SUMS}")
 
 
 def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
@@ -97,22 +152,18 @@ def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     """
     if not 1 <= min_docs <= 3:
         raise ValueError("min_docs must be 1, 2 or 3")
-    parts = written(chunk_counts(docs))
-    sums = [F.sum("docs").alias("docs"), F.min("first").alias("first"), F.max("last").alias("last")]
-    chunks = parts.repartition("chunk").groupBy("chunk", "lang").agg(*sums).groupBy("chunk").agg(
-        F.collect_list(F.struct("lang", "docs", "first", "last")).alias("langs"))
-    terms = F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0))
-    found = written(chunks.select("chunk", "langs", F.explode(terms).alias("term")).select("chunk", "term", F.inline("langs")))
-
+    chunks = written(chunk_terms(chunk_counts(docs)).where(F.size("terms") > 0))
     enough = F.array(*(F.lit(-i).cast("long") for i in range(1, min_docs + 1)))
     seen = F.when(F.col("docs") >= min_docs, enough).otherwise(F.array("first", "last"))
     kept = (
-        found.select("lang", "term", F.explode(seen).alias("doc")).distinct()
-        .groupBy("lang", "term").count().where(F.col("count") >= min_docs)
+        chunks.select("lang", F.explode("terms").alias("term"), seen.alias("seen")).select("lang", "term", F.explode("seen").alias("doc"))
+        .distinct().groupBy("lang", "term").count().where(F.col("count") >= min_docs)
+    )
+    counts = chunks.select("lang", F.explode("terms").alias("term"), "sources", "counts").join(kept, ["lang", "term"], "left_semi")
+    return (
+        counts.select("lang", "term", F.inline(F.arrays_zip("sources", "counts")))
+        .groupBy("lang", F.col("sources").alias("source"), "term").agg(F.sum("counts").alias("count"))
     )
-    joined = found.select("chunk", "lang", "term").join(kept, ["lang", "term"], "left_semi").join(parts, ["chunk", "lang"])
-    counts = joined.select("lang", "term", F.inline(F.arrays_zip("sources", "counts")))
-    return counts.groupBy("lang", F.col("sources").alias("source"), "term").agg(F.sum("counts").alias("count"))
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
