@@ -34,7 +34,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 COUNTED = 6_000_000
 
 # Shares (terms times sources) that one task compares.
-CELLS = 2_000_000
+CELLS = 200_000
 
 SCALE = 1_000_000_000
 
