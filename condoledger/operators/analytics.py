@@ -71,7 +71,7 @@ def open_by_reference_month(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(days: F.Column) -> F.Column:
+def aging_bucket(days: F.Column) -> F.Column:
     expr = F.when(days.isNull(), F.lit(AGING_UNKNOWN))
     for upper, label in AGING_BUCKETS:
         expr = expr.when(days <= upper, F.lit(label))
@@ -90,7 +90,7 @@ def delinquency_aging(ledger: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Data
         )
         .withColumn("days_overdue", days_between(F.lit(as_of), F.col("oldest_due")))
     )
-    return aging.withColumn("bucket", _bucket(F.col("days_overdue")))
+    return aging.withColumn("bucket", aging_bucket(F.col("days_overdue")))
 
 
 def top_delinquent_units(aging: DataFrame, n: int = 100) -> DataFrame:

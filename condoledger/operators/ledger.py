@@ -33,8 +33,8 @@ def billing_ledger(
 ) -> DataFrame:
     """Joined billing rows.
 
-    ``condos`` replaces the condominium table with a selection of it (any
-    extra columns, such as ``report_key``, are carried through), and
+    ``condos`` replaces the condominium table with a selection of it. Extra
+    columns of it, such as ``report_key``, and of the invoices are carried through.
     ``invoice_filter`` is an extra predicate on invoice columns, applied
     before the join so it reaches the scan.
     """
@@ -45,7 +45,7 @@ def billing_ledger(
     units = tables.lojas.join(condo_side, "IDCond")
     lines = tables.contas.join(units, ["IDCond", "NumLoja"])
     joined = lines.join(invoices, "NossoNumCNAB")
-    extra = [c for c in condo_side.columns if c not in ("IDCond", "Resumo")]
+    extra = [c for c in [*condo_side.columns, *invoices.columns] if c not in LEDGER_COLUMNS]
     return joined.select(*extra, *LEDGER_COLUMNS)
 
 

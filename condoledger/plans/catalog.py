@@ -16,7 +16,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from condoledger.functions import rules
-from condoledger.operators import analytics, changes, matching, quality, reports
+from condoledger.operators import analytics, changes, matching, quality, reports, risk, states, trends
 from condoledger.operators.ledger import billing_ledger as _billing_ledger
 from condoledger.operators.ledger import distinct_ledger
 from condoledger.plans import jobs
@@ -209,6 +209,23 @@ def days_late_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return analytics.days_late_quantiles(_distinct_ledger(spark, root))
 
 
+def default_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Risk of the invoices due in November 2025, learned from what its first morning knew."""
+    return risk.default_risk(_distinct_ledger(spark, root))
+
+
+def time_to_payment_curves(spark: SparkSession, root: str) -> DataFrame:
+    return trends.time_to_payment(_distinct_ledger(spark, root))
+
+
+def aging_bucket_movements(spark: SparkSession, root: str) -> DataFrame:
+    return trends.bucket_movements(_distinct_ledger(spark, root))
+
+
+def payment_behaviour_breaks(spark: SparkSession, root: str) -> DataFrame:
+    return trends.behaviour_breaks(_distinct_ledger(spark, root))
+
+
 # ------------------------------------------------------------- data quality
 
 
@@ -305,6 +322,11 @@ def delinquent_units_after_changes(spark: SparkSession, root: str) -> DataFrame:
     return reports.delinquent_units(_merged_tables(spark, root), _keys(spark, root))
 
 
+def weekly_report_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What changed in the delinquent-unit report between the Mondays of March 2026."""
+    return states.report_changes(_tables(spark, root), _changes(spark, root), _keys(spark, root))
+
+
 # ---------------------------------------------------------------- streaming
 
 
