@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from condoledger.llm.common import checkpointed
 
 
+# Links that one task passes scores over.
+LINKS = 500_000
+
+
 class Rule(NamedTuple):
     host: str
     path: str
@@ -60,19 +64,22 @@ def personalised_rank(edges: DataFrame, seeds: DataFrame, damping: float = 0.85,
     Returns the same columns with each vector's scores. Edges are (source,
     target, weight). What dead ends hold is not passed on. Ends when five
     steps reach no new host and change the scores by less than ``tolerance``
-    in total.
+    in total. Steps use as many tasks as the links need, so that a small
+    graph leaves few shuffle files however many steps it takes.
     """
     names = [c for c in seeds.columns if c != "host"]
     total = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     edges = checkpointed(edges.join(total, "source").select("source", "target", (F.col("weight") / F.col("total")).alias("part")))
-    restart = seeds.select("host", *(((1 - damping) * F.col(n)).alias(n) for n in names))
+    tasks = edges.count() // LINKS + 1
+    edges = checkpointed(edges.coalesce(tasks))
+    restart = checkpointed(seeds.coalesce(tasks)).select("host", *(((1 - damping) * F.col(n)).alias(n) for n in names))
     rank, change, reached = seeds, 1.0, 1
     while change >= tolerance or reached:
         before = rank.select("host", *(F.col(n).alias("old_" + n) for n in names))
         for _ in range(5):
             passed = edges.join(rank, edges.source == rank.host).select(
                 F.col("target").alias("host"), *((damping * F.col("part") * F.col(n)).alias(n) for n in names))
-            rank = passed.unionByName(restart).groupBy("host").agg(*(F.sum(n).alias(n) for n in names))
+            rank = passed.unionByName(restart).coalesce(tasks).groupBy("host").agg(*(F.sum(n).alias(n) for n in names)).coalesce(tasks)
         rank = checkpointed(rank)
         old = {n: F.coalesce("old_" + n, F.lit(0.0)) for n in names}
         moved = sum(F.abs(F.col(n) - old[n]) for n in names)

@@ -119,6 +119,28 @@ def fit_linear(features: np.ndarray, target: np.ndarray, steps: int = 300, rate:
     return w
 
 
+def fit_sample(sample: DataFrame) -> np.ndarray | None:
+    """Fit the scorer in one task on a bounded sample of (target, features); None if it has one class only.
+
+    ``features`` are bytes of 16-bit floats. Only the weights reach Spark's driver.
+    """
+
+    def fit(batches: Iterator[dict]) -> Iterator[dict]:
+        targets, rows = [], []
+        for b in batches:
+            targets.append(b["target"].to_numpy())
+            rows += [np.frombuffer(r.as_buffer(), np.float16) for r in b["features"]]
+        target = np.concatenate([np.zeros(0), *targets])
+        if len(target) and target.min() < 0.5 <= target.max():
+            features = np.empty((len(rows), len(rows[0])), np.float32)
+            for i, row in enumerate(rows):
+                features[i] = row
+            yield {"weights": pa.array([fit_linear(features, target.astype(np.float32)).tobytes()], pa.binary())}
+
+    found = map_rows(sample.repartition(1), fit, "weights binary").first()
+    return None if found is None else np.frombuffer(found.weights, np.float32)
+
+
 def beginnings(text: str | None) -> Iterator[np.ndarray]:
     """Buckets of the beginnings of all words, one row per length, in chunks of the text."""
     data = b"\0" + (text or "").encode().translate(_LETTER) + b"\0" * max(BEGINNINGS)
@@ -179,11 +201,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_rows: int) -> tuple[n
 
     def shares(batches: Iterator[dict]) -> Iterator[dict]:
         for b in batches:
-            yield {"toxic": b["toxic"], "shares": pa.array([evidence_share(t.as_py(), place, len(chosen)).tobytes() for t in b["text"]], pa.binary())}
+            found = [evidence_share(t.as_py(), place, len(chosen)).astype(np.float16).tobytes() for t in b["text"]]
+            yield {"target": b["toxic"].cast(pa.float64()), "features": pa.array(found, pa.binary())}
 
-    train = map_rows(sample, shares, "toxic int, shares binary").toArrow()
-    features = np.frombuffer(b"".join(train["shares"].to_pylist()), np.float32).reshape(-1, len(chosen))
-    return place, fit_linear(features, train["toxic"].to_numpy().astype(np.float32))
+    weights = fit_sample(map_rows(sample, shares, "target double, features binary"))
+    return None if weights is None else (place, weights)
 
 
 def classify_quality(
@@ -229,15 +251,7 @@ def classify_quality(
             target = [known[tuple(np.where(s < low, 1, np.where(s > high, 0, 2)).tolist())] for s, _ in found]
             yield {"target": pa.array(target, pa.float64()), "features": pa.array([f.astype(np.float16).tobytes() for _, f in found], pa.binary())}
 
-    train = map_rows(sample.select("text"), described, "target double, features binary").toArrow()
-    target = train["target"].to_numpy()
-    weights = None
-    if len(target) and target.min() < 0.5 <= target.max():
-        features = np.empty((len(target), FEATURES), np.float32)
-        for i, row in enumerate(train["features"]):
-            features[i] = np.frombuffer(row.as_buffer(), np.float16)
-        weights = fit_linear(features, target.astype(np.float32))
-
+    weights = fit_sample(map_rows(sample.select("text"), described, "target double, features binary"))
     toxic = None if labels is None else fit_toxicity(docs, labels, label_rows)
 
     def score(batches: Iterator[dict]) -> Iterator[dict]:
