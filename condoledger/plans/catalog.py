@@ -19,14 +19,14 @@ from condoledger.functions import rules
 from condoledger.operators import analytics, changes, matching, quality, reports, risk, states, trends
 from condoledger.operators.ledger import billing_ledger as _billing_ledger
 from condoledger.operators.ledger import distinct_ledger
-from condoledger.plans import jobs
+from condoledger.plans import compaction, jobs
 from condoledger.plans.sinks import write_invoice_table
 from condoledger.schema import BillingTables
 from condoledger.session import fresh_work_dir, work_dir
 from condoledger.sources.control import active_keys, control_keys, read_control
 from condoledger.sources.control import slug_collisions as _slug_collisions
 from condoledger.sources.tables import read_billing_tables, read_table
-from condoledger.streaming import feeds
+from condoledger.streaming import feeds, logs
 
 
 def _tables(spark: SparkSession, root: str) -> BillingTables:
@@ -327,6 +327,14 @@ def weekly_report_changes(spark: SparkSession, root: str) -> DataFrame:
     return states.report_changes(_tables(spark, root), _changes(spark, root), _keys(spark, root))
 
 
+def change_log_compaction_job(spark: SparkSession, root: str) -> DataFrame:
+    """Land the change feed as a log, then fold it into the invoice table month by month."""
+    work = fresh_work_dir(spark, "compaction")
+    log_path = posixpath.join(work, "log")
+    compaction.land_change_log(_changes(spark, root), log_path)
+    return compaction.compact_change_log(spark, read_table(spark, root, "boleto"), log_path, posixpath.join(work, "table"))
+
+
 # ---------------------------------------------------------------- streaming
 
 
@@ -339,9 +347,8 @@ def _feed(spark: SparkSession, root: str, max_files_per_trigger: int | None = No
 
 def daily_collections_stream(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_work_dir(spark, "daily_collections")
-    output = posixpath.join(work, "table")
-    feeds.run_daily_collections(_feed(spark, root), output, posixpath.join(work, "checkpoint"))
-    return feeds.read_daily_collections(spark, output)
+    feeds.run_daily_collections(_feed(spark, root), work, posixpath.join(work, "checkpoint"))
+    return logs.published(spark, work)
 
 
 def boleto_changes_stream_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -354,16 +361,14 @@ def boleto_changes_stream_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def open_balance_stream(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_work_dir(spark, "open_balance")
-    log = posixpath.join(work, "log")
-    feeds.run_merge_stream(_feed(spark, root), log, posixpath.join(work, "checkpoint"))
-    return feeds.read_open_balances(spark, log, read_table(spark, root, "contas"))
+    feeds.run_open_balances(_feed(spark, root), read_table(spark, root, "contas"), work, posixpath.join(work, "checkpoint"))
+    return logs.published(spark, work)
 
 
 def overdue_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_work_dir(spark, "overdue_alerts")
-    log = posixpath.join(work, "history")
-    feeds.run_history_stream(_feed(spark, root), log, posixpath.join(work, "checkpoint"))
-    return feeds.read_overdue_alerts(spark, log, read_table(spark, root, "contas"))
+    feeds.run_overdue_alerts(_feed(spark, root), read_table(spark, root, "contas"), work, posixpath.join(work, "checkpoint"))
+    return logs.published(spark, work)
 
 
 # --------------------------------------------------------------------- jobs

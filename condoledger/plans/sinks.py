@@ -50,6 +50,12 @@ def finished_datasets(spark: SparkSession, root: str, runs: str = "*") -> list[t
     return [(f.getParent().getName().removeprefix("run_id="), f.getName(), f.toString()) for f in folders]
 
 
+def finished_folders(spark: SparkSession, root: str, name: str) -> list[tuple[int, str]]:
+    """(number, path) of every folder ``<name>=<number>`` below a root whose write has finished."""
+    folders = [p.getParent() for p in _matching(spark, posixpath.join(root, f"{name}=*", "_SUCCESS"))]
+    return [(int(f.getName().removeprefix(f"{name}=")), f.toString()) for f in folders]
+
+
 def read_in_order(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """A report dataset in the order it was written.
 

@@ -1,31 +1,26 @@
 """Structured Streaming jobs over the invoice change feed.
 
-The feed lands as Parquet files; each job reads it with ``readStream``,
-keeps its progress and state in a checkpoint folder, and writes its output
-so that a stop and a restart from the checkpoint give the same final result
-as one uninterrupted run:
-
-* daily collections: streaming de-duplication and aggregation (Spark state
-  store), complete output rewritten by every micro-batch;
-* invoice merge: every micro-batch appends its latest change per invoice to
-  a change log under its batch id (rewritten as a whole on a retried batch);
-  the current invoice table is the extract merged with the log by
-  ``change_seq``, so late and repeated rows are harmless;
-* open balance per unit: read from the same change log;
-* overdue alerts: every change is kept in a history log, from which the
-  alerts follow by how long each version of an invoice held.
+The feed lands as Parquet files; each job reads it with ``readStream`` and
+keeps its progress in a checkpoint folder. A micro-batch is appended to a
+change log (see :mod:`condoledger.streaming.logs`), and the job's table
+follows from that log alone. So late and repeated rows are harmless, and a
+stop and a restart from the checkpoint give the same result as one
+uninterrupted run. Besides its table, a job emits the rows that each
+micro-batch has changed: new balances, alerts raised and alerts taken back.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from condoledger.functions.rules import cents
-from condoledger.operators.changes import OP_DELETE, OP_UPDATE, latest_changes, merge_changes
+from condoledger.operators.changes import OP_DELETE, OP_UPDATE, dedup_changes, latest_changes, merge_changes
 from condoledger.schema import BOLETO_CHANGES, STATUS_OPEN
+from condoledger.streaming import logs
 
 # ------------------------------------------------------------------ source
 
@@ -58,127 +53,72 @@ def _run(writer, available_now: bool = True):
     return writer.start()
 
 
-# --------------------------------------------------------- daily collections
+# ----------------------------------------------------------------- change logs
 
 
-def _arrival_instant() -> F.Column:
-    """Arrival time as an instant (wall-clock read as UTC), for watermarks."""
-    epoch_us = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', loaded_at)")
-    return F.timestamp_micros(epoch_us)
+def run_merge_stream(changes: DataFrame, log_path: str, checkpoint: str, available_now: bool = True):
+    """Append each micro-batch's latest change per invoice to a log, which is folded to one row per invoice."""
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        logs.append(latest_changes(batch), batch_id, log_path)
+        logs.fold(batch.sparkSession, log_path, latest_changes)
 
-def daily_collections(changes: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
-    """Streaming aggregate per payment day: payments, invoices and amount.
+    writer = changes.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+    return _run(writer, available_now)
 
-    Payments are de-duplicated by change_seq and invoices by (day, invoice)
-    in the state store, so repeated deliveries never count twice and late
-    rows update past days. By default the de-duplication state keeps every
-    key, which is exact however late a copy arrives. ``dedup_horizon`` (such
-    as ``"30 days"``) bounds that state instead: keys are forgotten once
-    arrivals are that far past them, and a copy arriving later than that
-    would count again.
-    """
-    if dedup_horizon is not None:
-        changes = changes.withColumn("arrival", _arrival_instant()).withWatermark(
-            "arrival", dedup_horizon
-        )
-
-    def dedup(df: DataFrame, keys: list[str]) -> DataFrame:
-        if dedup_horizon is None:
-            return df.dropDuplicates(keys)
-        return df.dropDuplicatesWithinWatermark(keys)
-
-    payments = changes.where(
-        (F.col("op") == OP_UPDATE) & F.col("DataPagamento").isNotNull()
-    ).select(
-        "change_seq",
-        "NossoNumCNAB",
-        F.to_date("DataPagamento").alias("pay_date"),
-        "ValorPagamento",
-        *(["arrival"] if dedup_horizon is not None else []),
-    )
-    by_change = dedup(payments, ["change_seq"]).select(
-        "pay_date",
-        F.lit(1).alias("payment"),
-        F.lit(0).alias("invoice"),
-        F.col("ValorPagamento").alias("amount"),
-    )
-    by_invoice = dedup(payments, ["pay_date", "NossoNumCNAB"]).select(
-        "pay_date",
-        F.lit(0).alias("payment"),
-        F.lit(1).alias("invoice"),
-        F.lit(None).cast(BOLETO_CHANGES["ValorPagamento"].dataType).alias("amount"),
-    )
-    return (
-        by_change.unionByName(by_invoice)
-        .groupBy("pay_date")
-        .agg(
-            F.sum("payment").cast("bigint").alias("payments"),
-            F.sum("invoice").cast("bigint").alias("invoices"),
-            F.sum("amount").alias("amount"),
-        )
-    )
+
+def current_invoices(spark: SparkSession, boleto: DataFrame, log_path: str) -> DataFrame:
+    """The maintained invoice table: the extract merged with the change log."""
+    return merge_changes(boleto, logs.read(spark, log_path))
 
 
-def run_daily_collections(
+def run_table_stream(
     changes: DataFrame,
     output: str,
     checkpoint: str,
+    table: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+    merge: Callable[[DataFrame], DataFrame],
     available_now: bool = True,
-    dedup_horizon: str | None = None,
 ):
-    """Maintain the daily collections table at ``output``."""
+    """Maintain a table that follows from all changes so far, and emit what each micro-batch changes in it.
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
-
-    writer = (
-        daily_collections(changes, dedup_horizon)
-        .writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _run(writer, available_now)
+    ``merge`` reduces the log to what ``table`` needs of it: the batch before
+    it is appended, and the whole log when it is folded. ``logs.published``
+    reads the newest table, ``logs.updates`` the changed rows batch by batch.
+    """
+    log_path = posixpath.join(output, "log")
 
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        logs.append(merge(batch), batch_id, log_path)
+        logs.fold(spark, log_path, merge)
+        logs.publish(table(logs.read(spark, log_path)), batch_id, output, keys)
 
-def read_daily_collections(spark: SparkSession, output: str) -> DataFrame:
-    return (
-        spark.read.parquet(output)
-        .select(
-            "pay_date",
-            "payments",
-            "invoices",
-            cents(F.coalesce(F.col("amount"), F.lit(0))).alias("amount"),
-        )
-        .orderBy("pay_date")
-    )
+    writer = changes.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+    return _run(writer, available_now)
 
 
-# ------------------------------------------------------------ invoice merge
+# --------------------------------------------------------- daily collections
 
 
-def run_merge_stream(
-    changes: DataFrame, log_path: str, checkpoint: str, available_now: bool = True
-):
-    """Append each micro-batch's latest change per invoice to the change log.
+def daily_collections(changes: DataFrame) -> DataFrame:
+    """Payments, invoices paid and amount per payment day.
 
-    A batch writes only its own ``batch_id=<n>`` folder, replacing it if the
-    batch is retried after a failure, so no change is lost or applied twice.
+    Each change counts once, with the values of its first delivered copy,
+    however often and late it is delivered.
     """
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        latest_changes(batch).write.mode("overwrite").parquet(
-            posixpath.join(log_path, f"batch_id={batch_id}")
-        )
-
-    writer = changes.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    payments = dedup_changes(changes).where((F.col("op") == OP_UPDATE) & F.col("DataPagamento").isNotNull())
+    by_invoice = payments.groupBy(F.to_date("DataPagamento").alias("pay_date"), "NossoNumCNAB").agg(
+        F.count("*").alias("payments"), F.sum("ValorPagamento").alias("amount"))
+    return by_invoice.groupBy("pay_date").agg(
+        F.sum("payments").alias("payments"), F.count("*").alias("invoices"),
+        cents(F.coalesce(F.sum("amount"), F.lit(0))).alias("amount"))
 
 
-def current_invoices(spark: SparkSession, boleto: DataFrame, log_path: str) -> DataFrame:
-    """The maintained invoice table: the extract merged with the change log."""
-    log = spark.read.parquet(log_path)
-    return merge_changes(boleto, log)
+def run_daily_collections(changes: DataFrame, output: str, checkpoint: str, available_now: bool = True):
+    """Maintain the daily collections below ``output``; late payments update past days."""
+    return run_table_stream(changes, output, checkpoint, daily_collections, ["pay_date"], dedup_changes, available_now)
 
 
 # ------------------------------------------------- open balance and alerts
@@ -195,53 +135,56 @@ def _open() -> Column:
     return (F.col("op") != OP_DELETE) & status & F.col("DataPagamento").isNull()
 
 
-def read_open_balances(spark: SparkSession, log_path: str, contas: DataFrame) -> DataFrame:
-    """Open invoices and amount per unit still owing, by the change log of :func:`run_merge_stream`."""
-    latest = latest_changes(spark.read.parquet(log_path)).where(_open())
+def open_balances(changes: DataFrame, contas: DataFrame) -> DataFrame:
+    """Open invoices and amount per unit still owing, by the latest change of each invoice."""
     return (
-        latest.join(_units(contas), "NossoNumCNAB")
+        latest_changes(changes).where(_open())
+        .join(_units(contas), "NossoNumCNAB")
         .groupBy("IDCond", "NumLoja")
         .agg(F.count("*").alias("open_invoices"), cents(F.coalesce(F.sum("Valor"), F.lit(0))).alias("open_amount"))
-        .orderBy("IDCond", "NumLoja")
     )
 
 
-def run_history_stream(changes: DataFrame, log_path: str, checkpoint: str, available_now: bool = True):
-    """Append every change to a history log, one folder per micro-batch."""
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(posixpath.join(log_path, f"batch_id={batch_id}"))
-
-    writer = changes.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+def run_open_balances(changes: DataFrame, contas: DataFrame, output: str, checkpoint: str, available_now: bool = True):
+    """Maintain the open balance of each unit below ``output``."""
+    table = lambda log: open_balances(log, contas)
+    return run_table_stream(changes, output, checkpoint, table, ["IDCond", "NumLoja"], latest_changes, available_now)
 
 
-def read_overdue_alerts(spark: SparkSession, log_path: str, contas: DataFrame) -> DataFrame:
+def overdue_alerts(changes: DataFrame, contas: DataFrame) -> DataFrame:
     """One alert per invoice, and unit, that was open past its due date.
 
     A version of an invoice holds from its commit to the commit of the next
-    one; the latest holds until the newest commit in the history. The first
-    version that is open and holds past its due date raises the alert, at the
-    due date or, if later, at its own commit. So the alerts depend on the
-    changes alone: not on how they were cut into files, and a payment that
-    arrives late takes back an alert that it shows to be wrong.
+    one; the latest holds until the newest commit of all. The first version
+    that is open and holds past its due date raises the alert, at the due
+    date or, if later, at its own commit. So the alerts depend on the changes
+    alone: not on how they were cut into files, and a payment that arrives
+    late takes back an alert that it shows to be wrong.
     """
-    history = spark.read.parquet(log_path).drop("batch_id")
-    clock = history.agg(F.max("changed_at").alias("clock"))
-    copies = history.groupBy("change_seq").agg(F.min_by(F.struct(*history.columns), "loaded_at").alias("change"))
+    clock = changes.agg(F.max("changed_at").alias("clock"))
     versions = Window.partitionBy("NossoNumCNAB").orderBy("change_seq")
     overdue = (
-        copies.select("change.*")
+        dedup_changes(changes)
         .withColumn("until", F.lead("changed_at").over(versions))
         .where(_open() & F.col("DataVencimento").isNotNull())
         .withColumn("alerted_at", F.greatest("DataVencimento", "changed_at"))
         .join(F.broadcast(clock), F.col("alerted_at") < F.coalesce("until", "clock"))
     )
-    columns = ["NossoNumCNAB", "change_seq", "DataVencimento", "Valor", "alerted_at"]
-    first = overdue.groupBy("NossoNumCNAB").agg(F.min_by(F.struct(*columns[1:]), "change_seq").alias("alert"))
+    columns = ["change_seq", "DataVencimento", "Valor", "alerted_at"]
+    first = overdue.groupBy("NossoNumCNAB").agg(F.min_by(F.struct(*columns), "change_seq").alias("alert"))
     return (
         first.select("NossoNumCNAB", "alert.*")
         .join(_units(contas), "NossoNumCNAB", "left")
-        .select("NossoNumCNAB", "IDCond", "NumLoja", *columns[1:])
-        .orderBy("alerted_at", "NossoNumCNAB", "IDCond", "NumLoja")
+        .select("NossoNumCNAB", "IDCond", "NumLoja", *columns)
     )
+
+
+def run_overdue_alerts(changes: DataFrame, contas: DataFrame, output: str, checkpoint: str, available_now: bool = True):
+    """Maintain the overdue alerts below ``output``.
+
+    Each batch emits the alerts that it raises, because the newest commit has
+    passed a due date, and with ``removed`` set those that it takes back.
+    """
+    table = lambda log: overdue_alerts(log, contas)
+    keys = ["NossoNumCNAB", "IDCond", "NumLoja"]
+    return run_table_stream(changes, output, checkpoint, table, keys, dedup_changes, available_now)
