@@ -16,7 +16,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from condoledger.functions import rules
-from condoledger.operators import analytics, changes, matching, quality, reports, risk, states, trends
+from condoledger.operators import analytics, changes, double_billing, matching, quality, reports, risk, states, trends
 from condoledger.operators.ledger import billing_ledger as _billing_ledger
 from condoledger.operators.ledger import distinct_ledger
 from condoledger.plans import compaction, jobs
@@ -222,6 +222,10 @@ def aging_bucket_movements(spark: SparkSession, root: str) -> DataFrame:
     return trends.bucket_movements(_distinct_ledger(spark, root))
 
 
+def double_billed_charges(spark: SparkSession, root: str) -> DataFrame:
+    return double_billing.double_billed(_distinct_ledger(spark, root))
+
+
 def payment_behaviour_breaks(spark: SparkSession, root: str) -> DataFrame:
     return trends.behaviour_breaks(_distinct_ledger(spark, root))
 

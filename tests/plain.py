@@ -292,3 +292,14 @@ def payment_behaviour_breaks(rows: list[Row], as_of: dt.date = dt.date(2026, 3,
                 i, strength = next(s for s in splits if s[1] >= max(x for _, x in splits) - 1e-9)
                 found.add((cond, text(months[i][0]), mean(shares[:i]), mean(shares[i:]), strength))
     return found
+
+
+def double_billed_charges(rows: list[Row], max_days: int = 5, most: Decimal = Decimal("0.01")) -> set[tuple]:
+    matches = defaultdict(list)
+    for unit, own in grouped([r for r in rows if r.due and r.value is not None], by_unit).items():
+        for a in own:
+            for b in own:
+                days = abs((a.due_day - b.due_day).days)
+                if a.number < b.number and days <= max_days and abs(a.value - b.value) <= most * max(abs(a.value), abs(b.value)):
+                    matches[*unit, a.number, b.number].append((days, bool(a.paid_at), bool(b.paid_at)))
+    return {(*key, min(d for d, *_ in m), any(a for _, a, _ in m) and any(b for *_, b in m)) for key, m in matches.items()}

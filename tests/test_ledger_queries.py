@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from condoledger.operators import risk
+from condoledger.operators import double_billing, risk
 from condoledger.operators.states import WEEKLY_RUNS
 from condoledger.plans import catalog
 from tests import plain
@@ -44,6 +44,7 @@ def assert_rows(frame, expected) -> None:
     "monthly_collections", "open_by_reference_month", "delinquency_aging", "top_delinquent_units", "worst_condominiums",
     "chronic_delinquent_units", "late_payment_stats", "collection_rate_by_due_month", "collection_curve", "open_balance_history",
     "unit_payment_profile", "time_to_payment_curves", "aging_bucket_movements", "payment_behaviour_breaks",
+    "double_billed_charges",
 ])
 def test_distinct_ledger_queries(spark, root, rows, name):
     assert_rows(getattr(catalog, name)(spark, root), getattr(plain, name)(list(dict.fromkeys(rows))))
@@ -91,6 +92,20 @@ def test_quantiles_of_days_late_are_values_of_the_right_rank(spark, root, rows):
             assert any(abs(i - rank) <= off for i, d in enumerate(days, 1) if d == value)
 
 
+def test_double_billing_at_the_limits(spark):
+    """Made-up charges of one unit: limits included, cents beyond them not, zero and negative amounts."""
+    day = lambda d: dt.datetime(2025, 1, d)
+    charges = [("a", 1, "100"), ("b", 6, "99"), ("c", 7, "100"), ("d", 1, "98.99"), ("e", 20, "0"), ("f", 20, "0"), ("g", 20, "-5"), ("h", 21, "5"),
+               ("i", 22, "-5.05"), ("j", 28, "0.01"), ("k", 28, "0.0101"), ("l", 28, "1000000"), ("m", 28, "1010101.0101")]
+    rows = [plain.Row(1, "Sol", "101", n, None, day(d), day(d) if n in "ab" else None, Decimal(v), None, 10) for n, d, v in charges]
+    ledger = spark.createDataFrame(
+        [(r.cond, r.unit, r.number, r.due, r.paid_at, r.value) for r in rows],
+        "IDCond long, NumLoja string, NossoNumCNAB string, DataVencimento timestamp_ntz, DataPagamento timestamp_ntz, Valor decimal(19,4)")
+    want = plain.double_billed_charges(rows)
+    assert {r[2:] for r in want} >= {("a", "b", 5, True), ("e", "f", 0, False), ("g", "i", 2, False), ("j", "k", 0, False)}
+    assert_rows(double_billing.double_billed(ledger), want)
+
+
 AS_OF = dt.date(2025, 11, 1)
 
 
