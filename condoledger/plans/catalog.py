@@ -22,7 +22,7 @@ from condoledger.operators.ledger import distinct_ledger
 from condoledger.plans import compaction, jobs
 from condoledger.plans.sinks import write_invoice_table
 from condoledger.schema import BillingTables
-from condoledger.session import fresh_work_dir, work_dir
+from condoledger.session import fresh_work_dir
 from condoledger.sources.control import active_keys, control_keys, read_control
 from condoledger.sources.control import slug_collisions as _slug_collisions
 from condoledger.sources.tables import read_billing_tables, read_table
@@ -389,7 +389,7 @@ def _control(spark: SparkSession, root: str) -> DataFrame:
 def billing_tables_load(spark: SparkSession, root: str) -> DataFrame:
     """Land this run's snapshot of the four billing tables."""
     _, manifest = jobs.land_snapshot(
-        spark, _tables(spark, root), work_dir(spark, "snapshots"), jobs.run_id_of(_now())
+        spark, _tables(spark, root), fresh_work_dir(spark, "snapshots"), jobs.run_id_of(_now())
     )
     return manifest.orderBy("table")
 
@@ -431,7 +431,7 @@ def weekly_reports_run(spark: SparkSession, root: str) -> DataFrame:
         _control(spark, root),
         fresh_work_dir(spark, "reports"),
         _now(),
-        snapshot_root=work_dir(spark, "snapshots"),
+        snapshot_root=fresh_work_dir(spark, "snapshots"),
     )
 
 
