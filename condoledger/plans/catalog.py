@@ -16,10 +16,12 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from condoledger.functions import rules
-from condoledger.operators import analytics, changes, double_billing, matching, quality, reports, risk, states, trends
+from condoledger.operators import (
+    analytics, changes, double_billing, matching, quality, reports, risk, states, suggestions, trends,
+)
 from condoledger.operators.ledger import billing_ledger as _billing_ledger
 from condoledger.operators.ledger import distinct_ledger
-from condoledger.plans import compaction, jobs
+from condoledger.plans import backfill, compaction, jobs, repair
 from condoledger.plans.sinks import write_invoice_table
 from condoledger.schema import BillingTables
 from condoledger.session import fresh_work_dir
@@ -254,6 +256,11 @@ def unmatched_control_entries(spark: SparkSession, root: str) -> DataFrame:
     return quality.unmatched_control_entries(keys, matches)
 
 
+def control_entry_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Condominiums that the entries selecting none probably mean."""
+    return suggestions.suggested_condominiums(read_table(spark, root, "condominios"), unmatched_control_entries(spark, root))
+
+
 def namesake_condominiums(spark: SparkSession, root: str) -> DataFrame:
     return quality.namesake_condominiums(read_table(spark, root, "condominios"))
 
@@ -451,13 +458,29 @@ def report_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def report_runs_status(spark: SparkSession, root: str) -> DataFrame:
-    """The state of two runs: a weekly run that ended, and one stopped before the portfolio report."""
-    tables, control = _tables(spark, root), _control(spark, root)
+def account_line_repair_job(spark: SparkSession, root: str) -> DataFrame:
+    """Repair mistyped unit numbers in a copy of the account lines."""
+    return repair.run_account_line_repair(
+        spark, read_table(spark, root, "contas"), read_table(spark, root, "lojas"), fresh_work_dir(spark, "repair"))
+
+
+def _two_runs(spark: SparkSession, tables: BillingTables, control: DataFrame) -> str:
+    """An output root with a weekly run that ended, and one stopped before the portfolio report."""
     output = fresh_work_dir(spark, "reports")
     jobs.run_weekly(spark, tables, control, output, dt.datetime(2026, 3, 2, 6))
     jobs.run_individual_reports(spark, tables, control, output, "20260309_060000")
-    return jobs.runs_status(spark, output)
+    return output
+
+
+def report_runs_status(spark: SparkSession, root: str) -> DataFrame:
+    """The state of a finished and a stopped run."""
+    return jobs.runs_status(spark, _two_runs(spark, _tables(spark, root), _control(spark, root)))
+
+
+def missed_runs_backfill_job(spark: SparkSession, root: str) -> DataFrame:
+    """Make up the runs of March 2026 after one that ended and one that stopped."""
+    tables, control = _tables(spark, root), _control(spark, root)
+    return backfill.backfill_runs(spark, tables, _changes(spark, root), control, _two_runs(spark, tables, control), states.WEEKLY_RUNS)
 
 
 def output_audit(spark: SparkSession, root: str) -> DataFrame:
