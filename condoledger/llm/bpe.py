@@ -7,9 +7,12 @@ adds state w, which is entered wherever u could be entered and left the way
 v could be left. A token sequence is the BPE encoding of its text exactly if
 the finished automaton accepts it, so there is one path for each text.
 
-All arcs between 50,000 states would not fit in memory. Each gadget keeps
-what it changed, and an arc is looked up by following the gadgets back;
-looked-up arcs are kept in a table.
+Words are encoded by a table of transitions on bytes, made from this
+automaton: every prefix of a word has one encoding, so reading a byte leads to
+one state, which knows the last token of the prefix and the tokens begun so
+far. The tokens of a word are then read off backwards. Transitions are
+compiled when they are first taken, and the table starts anew when it is
+full. Whether one token may follow another is found by following the gadgets back.
 """
 
 from __future__ import annotations
@@ -34,6 +37,9 @@ WORDS = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N
 # Words whose ids are kept per Python process (about 200 bytes each).
 CACHED_WORDS = 600_000
 
+# States that the table of transitions holds (about 500 bytes each).
+STATES = 200_000
+
 # Texts that are encoded between two outputs.
 CHUNK = 500
 
@@ -56,16 +62,20 @@ class Automaton:
         self.ids = {label(t): i for t, i in model["vocab"].items() if t not in special}
         self.labels = {i: t for t, i in self.ids.items()} | {i: t.encode() for t, i in special.items()}
         self.size = {i: len(t) for t, i in self.ids.items()}
-        self.longest = max(self.size.values())
-        self.reach: dict[bytes, int] = {}  # longest token by its first three bytes
-        for token in self.ids:
-            self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 0))
+        self.grown: dict[int, int] = {}  # 256 * node + byte: the label that is a byte longer
+        self.token_of: dict[int, int] = {}
+        for token, i in self.ids.items():
+            node = 0
+            for byte in token:
+                node = self.grown.setdefault(256 * node + byte, len(self.grown) + 1)
+            self.token_of[node] = i
+        self.inner = {key >> 8 for key in self.grown}
         self.closed: dict[tuple[int, int], int] = {}
         self.made: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(model["merges"]):
             u, v = map(label, merge.split(" ") if isinstance(merge, str) else merge)
             self._add_gadget(rank, self.ids[u], self.ids[v], self.ids[u + v])
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self._clear_table()
         self.words: dict[str, bytes] = {}
         self.special = {t: np.uint32(i).tobytes() for t, i in special.items()}
         self.cut = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
@@ -79,10 +89,7 @@ class Automaton:
 
     def follows(self, a: int, b: int) -> bool:
         """Whether token b may follow token a in an encoding."""
-        first, time = (a, b), len(self.made)
-        if first in self.arcs:
-            return self.arcs[first]
-        byte = (-1, 0, 0)
+        time, byte = len(self.made), (-1, 0, 0)
         while (open_ := self.closed.get((a, b), time) >= time) and (a in self.made or b in self.made):
             (born_a, _, after), (born_b, before, _) = self.made.get(a, byte), self.made.get(b, byte)
             if born_a > born_b:
@@ -91,33 +98,48 @@ class Automaton:
                 b, time = before, born_b + 1  # the gadget closes its arc before it adds entries
             else:
                 a, b, time = after, before, born_a
-        self.arcs[first] = open_
         return open_
 
+    def _clear_table(self) -> None:
+        self.table: dict[int, int] = {}  # 256 * state + byte: next state
+        self.states: dict[tuple, int] = {((0, -1),): 0}
+        self.begun: list[tuple] = list(self.states)  # per state: begun labels, each with the token before it
+        self.last: list[int] = [-1]  # per state: the last token of what was read
+
+    def _compile(self, state: int, byte: int) -> int:
+        """Add the transition from a state on a byte; returns the next state."""
+        begun, last = [], -1
+        for node, before in self.begun[state]:
+            if (node := self.grown.get(256 * node + byte)) is None:
+                continue
+            if last < 0 and (token := self.token_of.get(node)) is not None and (before < 0 or self.follows(before, token)):
+                last = token
+            if node in self.inner:
+                begun.append((node, before))
+        reached = (*begun, (0, last))
+        if len(self.last) >= STATES:
+            self._clear_table()
+            state = -1  # the state left is gone; only the one reached is kept
+        to = self.states.setdefault(reached, len(self.last))
+        if to == len(self.last):
+            self.begun.append(reached)
+            self.last.append(last)
+        if state >= 0:
+            self.table[256 * state + byte] = to
+        return to
+
     def encode_word(self, word: str) -> bytes:
-        """Ids of a pre-split word as little-endian unsigned 32-bit integers.
-
-        Follows the arc with the longest label first. A position from which
-        no arc leads on is closed and left by the next shorter label.
-        """
-        data, ids, size = word.encode(), self.ids, self.size
-        end, start, limit = len(data), 0, self.longest
-        path: list[int] = []
-        dead: set[int] = set()
-        while start < end:
-            stop = min(end, start + min(limit, self.reach.get(data[start : start + 3], 3)))
-            while True:
-                token = ids.get(data[start:stop])
-                if token is not None and stop not in dead and (not path or self.follows(path[-1], token)):
-                    path.append(token)
-                    start = stop
-                    break
-                stop -= 1
-                while stop == start:
-                    dead.add(start)
-                    stop = start - 1
-                    start -= size[path.pop()]
-        return np.array(path, "<u4").tobytes()
+        """Ids of a pre-split word as little-endian unsigned 32-bit integers."""
+        state, ends = 0, []
+        for byte in word.encode():
+            to = self.table.get(256 * state + byte)
+            state = self._compile(state, byte) if to is None else to
+            ends.append(self.last[state])
+        path, at = [], len(ends)
+        while at:
+            path.append(ends[at - 1])
+            at -= self.size[path[-1]]
+        return np.array(path[::-1], "<u4").tobytes()
 
     def _encode_plain(self, text: str) -> bytes:
         words = self.split(text)
