@@ -55,7 +55,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents by SimHash."""
-    return simhash.near_duplicates(read(spark, folder, "documents"))
+    return simhash.near_duplicates(read(spark, folder, "documents")).select("doc_id", "fingerprint", "component_id")
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,18 +45,20 @@ def fingerprint(text: str | None, width: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
-    """Return doc_id, key (a hash of doc_id and text) and fingerprint (a signed 64-bit number) of every document."""
+    """Return doc_id, key (see ``row_key``) and fingerprint (a signed 64-bit number) of every document."""
 
     def rows(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
             values = np.fromiter((fingerprint(t.as_py(), width) for t in batch["text"]), "<u8", len(batch["text"]))
             yield {"doc_id": batch["doc_id"], "key": batch["key"], "fingerprint": pa.array(values.view("<i8"))}
 
-    return map_rows(docs.select(F.col("doc_id").cast("long"), "text", row_key()), rows, "doc_id long, key long, fingerprint long")
+    kinds = "doc_id long, key struct<a: bigint, b: bigint>, fingerprint long"
+    return map_rows(docs.select(F.col("doc_id").cast("long"), "text", row_key()), rows, kinds)
 
 
 def row_key() -> Column:
-    return F.xxhash64("doc_id", "text").alias("key")
+    """Two hashes of doc_id and text: with 64 bits alone, billions of rows would have pairs with one key."""
+    return F.struct(*(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), "text").alias(n) for seed, n in enumerate("ab"))).alias("key")
 
 
 def _ring(segments: int) -> list[int]:
