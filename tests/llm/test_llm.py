@@ -289,6 +289,42 @@ def test_language_model_beats_word_counts_on_held_out_documents(spark, docs, no_
     assert language.score_documents(no_docs, F.lit(False)).count() == 0
 
 
+def test_language_model_counts_equal_brute_force(docs):
+    """Token counts and the unigram score, counted plainly; repeated and null rows included."""
+    texts = [(i, (t or "").encode().lower().split() + [None]) for i, t, *_ in made_up_texts()]
+    held_out = lambda i: i is not None and i % 5 == 1
+    counts = Counter(w for i, words in texts if not held_out(i) for w in words)
+    total = sum(counts.values())
+    base = lambda words: sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in words)
+    want = sorted((i or -1, held_out(i), len(w), sum(counts[x] > 0 for x in w), total, round(base(w), 6)) for i, w in texts)
+    rows = language.score_documents(docs, F.coalesce(F.col("doc_id") % 5 == 1, F.lit(False))).collect()
+    assert sorted((r.doc_id or -1, r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in rows) == want
+
+
+def test_class_scores_are_log_probabilities_learned_from_training_positions():
+    """Made-up positions where the last word decides the class; held-out ones teach nothing."""
+    draw = np.random.default_rng(5)
+    at = np.zeros(4000, language.POSITION)
+    at["last"], at["second"], at["third"] = draw.integers(0, 4, 4000), draw.integers(0, 50, 4000), draw.integers(0, 50, 4000)
+    at["kind"] = at["last"] + language.HELD_OUT * (np.arange(4000) % 4 == 0)
+    prior = np.log(np.full(4, 0.25, np.float32))
+    scores = language.class_scores(at, prior)
+    assert (scores <= 0).all() and scores[::4].mean() > np.log(0.8)
+    alone = at.copy()
+    alone["kind"] = alone["last"] + language.HELD_OUT
+    assert np.allclose(language.class_scores(alone, prior), np.log(0.25))
+
+
+def test_a_word_dealt_to_several_tasks_gives_every_document_a_score(spark, monkeypatch):
+    monkeypatch.setattr(language, "POSITIONS", 50)
+    monkeypatch.setattr(language, "AT_ONCE", 10)
+    monkeypatch.setattr(language, "BLOCK", 4)
+    texts = [(i, "same words again " * 9 + WORDS[i % 7], 1, "") for i in range(90)]
+    rows = language.score_documents(spark.createDataFrame(texts, SCHEMA), F.col("doc_id") % 5 == 1).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(90))
+    assert all(r.base_score < r.score < 0 for r in rows)
+
+
 def test_word_classes_are_learned_from_all_training_documents(spark):
     """The same made-up word order, but no words in the documents of the first gradient update."""
     follow = {w: WORDS[(3 * i) % len(WORDS) : (3 * i) % len(WORDS) + 3] or WORDS[:3] for i, w in enumerate(WORDS)}
