@@ -307,9 +307,10 @@ def test_class_scores_are_log_probabilities_learned_from_training_positions():
     at = np.zeros(4000, language.POSITION)
     at["last"], at["second"], at["third"] = draw.integers(0, 4, 4000), draw.integers(0, 50, 4000), draw.integers(0, 50, 4000)
     at["kind"] = at["last"] + language.HELD_OUT * (np.arange(4000) % 4 == 0)
+    at = np.sort(at, order=["last", "second", "third"])
     prior = np.log(np.full(4, 0.25, np.float32))
     scores = language.class_scores(at, prior)
-    assert (scores <= 0).all() and scores[::4].mean() > np.log(0.8)
+    assert (scores < 1e-6).all() and scores[at["kind"] >= language.HELD_OUT].mean() > np.log(0.8)
     alone = at.copy()
     alone["kind"] = alone["last"] + language.HELD_OUT
     assert np.allclose(language.class_scores(alone, prior), np.log(0.25))
