@@ -1,7 +1,7 @@
 """Condominiums that a control-list entry probably means although it selects none.
 
 The least number of edits that turn an entry into some piece of a name is
-found by comparing the entry with the name's pieces of about its length.
+found in one pass over the name, however long both are.
 Only few names are compared: an entry with at most ``n`` edits is cut into
 ``n + 1`` parts, one of which the name must contain unchanged, and names are
 looked up by the rarest gram of each part.
@@ -35,12 +35,36 @@ def _grams(text: Column, size: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(text) - size + 1), lambda i: F.substring(text, i, size))
 
 
-def _edits_into(key: Column, name: Column, edits: Column) -> Column:
-    """Least edits between the key and a piece of the name, exact up to ``edits``."""
-    starts = F.sequence(F.lit(1), F.length(name))
-    sizes = F.sequence(F.length(key) - edits, F.length(key) + edits)
-    return F.array_min(F.transform(starts, lambda start: F.array_min(
-        F.transform(sizes, lambda size: F.levenshtein(key, F.substring(name, start, size))))))
+def edits_into(key: str, name: str) -> int:
+    """Least edits that turn the key into a piece of the name.
+
+    For the pieces that end at each character of the name, the edits of the
+    key's beginnings differ by at most one from one length to the next. The
+    bits of ``more`` and ``less`` say where they rise and fall.
+    """
+    every, last = (1 << len(key)) - 1, 1 << len(key) >> 1
+    places: dict[str, int] = {}
+    for i, c in enumerate(key):
+        places[c] = places.get(c, 0) | 1 << i
+    more, less, edits = every, 0, len(key)
+    least = edits
+    for c in name:
+        same = places.get(c, 0)
+        kept = same | less
+        across = (((same & more) + more) ^ more) | same
+        up, down = less | ~(across | more) & every, more & across
+        edits += bool(up & last) - bool(down & last)
+        least = min(least, edits)
+        up, down = up << 1 & every, down << 1 & every
+        more, less = down | ~(kept | up) & every, up & kept
+    return least
+
+
+def _edits_into(key: Column, name: Column) -> Column:
+    def edits(keys: pd.Series, names: pd.Series) -> pd.Series:
+        return pd.Series([edits_into(k, n) for k, n in zip(keys, names)], dtype="int32")
+
+    return F.pandas_udf(edits, "int")(key, name)
 
 
 def suggested_condominiums(condos: DataFrame, keys: DataFrame) -> DataFrame:
@@ -64,14 +88,14 @@ def suggested_condominiums(condos: DataFrame, keys: DataFrame) -> DataFrame:
     parts = F.transform(F.sequence(F.lit(0), F.col("edits")), lambda i: F.substring(F.col("key"), bound(i) + 1, bound(i + 1) - bound(i)))
     entry = ["report_key", "key", "edits"]
     probes = (
-        wanted.select(*entry, F.posexplode(parts).alias("part", "text"))
-        .select(*entry, "part", F.explode(_grams(F.col("text"), F.least(F.lit(GRAM), F.length("text")))).alias("gram"))
+        wanted.select(*entry, F.explode(F.array_distinct(parts)).alias("part"))
+        .select(*entry, "part", F.explode(_grams(F.col("part"), F.least(F.lit(GRAM), F.length("part")))).alias("gram"))
         .join(counts, "gram", "left")
         .groupBy(*entry, "part").agg(F.min_by("gram", F.coalesce("names", F.lit(0))).alias("gram"))
     )
     close = (
-        probes.join(name_grams, "gram").select(*entry, "name").distinct()
-        .withColumn("distance", _edits_into(F.col("key"), F.col("name"), F.col("edits"))).where("distance <= edits")
+        probes.join(name_grams, "gram").where(F.contains("name", "part")).select(*entry, "name").distinct()
+        .withColumn("distance", _edits_into(F.col("key"), F.col("name"))).where("distance <= edits")
     )
     least = close.groupBy("report_key").agg(F.min("distance").alias("distance"))
     return close.join(least, ["report_key", "distance"]).join(names, "name").select("report_key", "IDCond", "Resumo", "distance")

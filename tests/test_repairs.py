@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import time
 import unicodedata
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -55,6 +56,17 @@ def test_suggestions_for_made_up_names(spark):
     assert Counter(map(tuple, found.collect())) == Counter(want)
 
 
+def test_suggestions_for_long_names_take_seconds(spark):
+    """Names made up for the test, as long as the longest that registers hold."""
+    rest = " - associacao dos proprietarios e moradores do conjunto, administracao condominial integrada, setor de cobranca"
+    names = [(i, f"Condominio Estrela {i:04d}{rest}") for i in range(2000)]
+    key = f"condominio estrela 0007{rest}".replace("moradores", "moradoras")
+    began = time.monotonic()
+    found = suggested_condominiums(spark.createDataFrame(names, CONDOMINIOS), spark.createDataFrame([(key,)], "report_key string")).collect()
+    assert time.monotonic() - began < 60
+    assert [tuple(r) for r in found] == [(key, 7, names[7][1], 1)]
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_suggestions_for_the_control_list(spark, folder):
     root = data_dir(folder)
