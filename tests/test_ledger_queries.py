@@ -10,9 +10,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from condoledger.operators import double_billing, risk
+from condoledger.operators import double_billing, ledger, reports, risk
 from condoledger.operators.states import WEEKLY_RUNS
 from condoledger.plans import catalog
+from condoledger.schema import BillingTables
 from tests import plain
 from tests.conftest import data_dir
 
@@ -128,3 +129,17 @@ def test_default_outcomes_equal_a_plain_count(spark, root, rows):
     want = {(*key, not any(r.paid_at and plain.late_days(r) <= 90 for r in own)) for key, own in due.items()}
     assert {(*tuple(r)[:3], r.defaulted) for r in catalog.default_risk_scores(spark, root).collect()} == want
     assert risk.default_risk(catalog.billing_ledger(spark, root).limit(0), AS_OF).count() == 0
+
+
+def test_tasks_hold_no_more_rows_when_tables_grow(spark, monkeypatch):
+    monkeypatch.setattr(ledger, "LINES_PER_TASK", 100)
+    invoices = spark.range(4000).selectExpr(
+        "string(id) NossoNumCNAB", "'2025-01' MesReferencia", "timestamp_ntz'2025-01-10' DataVencimento", "CAST(NULL AS timestamp_ntz) DataPagamento",
+        "CAST(10 AS decimal(19,4)) Valor", "CAST(NULL AS decimal(19,4)) ValorPagamento", "10 Situacao")
+    tables = BillingTables(
+        boleto=invoices, contas=spark.range(4000).selectExpr("string(id) NossoNumCNAB", "id % 4 IDCond", "string(id % 400) NumLoja"),
+        condominios=spark.range(4).selectExpr("id IDCond", "concat('Sol ', id % 2) Resumo"), lojas=spark.range(400).selectExpr("id % 4 IDCond", "string(id) NumLoja"))
+    keys = spark.createDataFrame([("sol",), ("sol 1",)], "report_key string")
+    for rows, expected in ((ledger.billing_ledger(tables), 4000), (reports.invoice_detail(tables, keys), 6000)):
+        sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == expected and max(sizes) < 600
