@@ -316,6 +316,27 @@ def test_class_scores_are_log_probabilities_learned_from_training_positions():
     assert np.allclose(language.class_scores(alone, prior), np.log(0.25))
 
 
+def test_words_of_a_class_are_told_apart_by_the_words_before_them():
+    """Made-up positions where the last word decides which of a class's eight words follows."""
+    draw = np.random.default_rng(5)
+    at = np.zeros(4000, language.POSITION)
+    at["last"], at["second"] = draw.integers(0, 8, 4000), draw.integers(0, 20, 4000)
+    at["word"] = np.where(draw.random(4000) < 0.9, at["last"], draw.integers(0, 8, 4000))
+    at["kind"] = language.HELD_OUT * (np.arange(4000) % 4 == 0)
+    # Every word once more after one context, held out, so that all their probabilities are seen.
+    every = np.zeros(8, language.POSITION)
+    every["word"], every["kind"] = np.arange(8), language.HELD_OUT
+    at = np.sort(np.append(at, every), order=["last", "second", "third"])
+    share = np.full(8, 1 / 8)
+    probability = share[at["word"]] * np.exp(language.word_scores(at, share))
+    same = (at["last"] == 0) & (at["second"] == 0)
+    assert np.isclose(sum(dict(zip(at["word"][same].tolist(), probability[same].tolist())).values()), 1)
+    assert np.log(probability[at["kind"] >= language.HELD_OUT]).mean() > np.log(0.4)
+    alone = at.copy()
+    alone["kind"] = language.HELD_OUT
+    assert np.allclose(language.word_scores(alone, share), 0)
+
+
 def test_a_word_dealt_to_several_tasks_gives_every_document_a_score(spark, monkeypatch):
     monkeypatch.setattr(language, "POSITIONS", 50)
     monkeypatch.setattr(language, "AT_ONCE", 10)
