@@ -3,8 +3,11 @@ no nested-loop join over the invoice table."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from condoledger.operators import ledger
 from condoledger.plans import catalog
 from tests.conftest import data_dir
 
@@ -41,6 +44,14 @@ def test_status_filter_is_pushed_to_the_invoice_scan(spark):
     assert "IsNotNull(Situacao)" in scan[0]
 
 
+@pytest.mark.parametrize("name", ["unit_summary_by_unit_identity"])
+def test_rows_dealt_by_unit_take_more_tasks_as_tables_grow(spark, monkeypatch, name):
+    monkeypatch.setattr(ledger, "LINES_PER_TASK", 1000)
+    tasks = spark.read.parquet(f"{data_dir('sf0.01')}/contas.parquet").count() // 1000 + 1
+    plan = plan_of(getattr(catalog, name)(spark, data_dir("sf0.01")))
+    assert set(re.findall(r"hashpartitioning\(IDCond#\d+L, NumLoja#\d+[^)]*, (\d+)\)", plan)) == {str(tasks)}
+
+
 def test_scans_read_only_needed_columns(spark):
     plan = plan_of(catalog.monthly_collections(spark, data_dir("sf0.01")))
     lojas = [line for line in plan.splitlines() if "lojas.parquet" in line and "FileScan" in line]
