@@ -59,14 +59,17 @@ def unit_history(lines: DataFrame) -> DataFrame:
     return monthly.select(*UNIT, "month", *(F.sum(c).over(so_far).alias(c) for c in counts))
 
 
-def default_risk(ledger: DataFrame, as_of: dt.date = dt.date(2025, 11, 1)) -> DataFrame:
+def default_risk(ledger: DataFrame, as_of: dt.date = dt.date(2025, 11, 1), tasks: int | None = None) -> DataFrame:
     """Risk and outcome of every invoice and unit due in the month that starts on ``as_of``.
 
     ``ledger`` holds distinct ledger rows. Only invoices whose days of grace had ended by
-    ``as_of`` teach. Units without a history get the rate of such units.
+    ``as_of`` teach. Units without a history get the rate of such units. ``tasks``
+    is the number of tasks among which units are dealt, Spark's own choice if None.
     """
-    lines = billed_lines(ledger, as_of)
-    described = lines.drop("late").join(unit_history(lines), [*UNIT, "month"]).select(
+    deal = lambda rows, *by: rows.repartition(*([tasks] if tasks else []), *by)
+    lines, monthly = billed_lines(ledger, as_of), [*UNIT, "month"]
+    history = unit_history(deal(lines, *UNIT))
+    described = deal(lines.drop("late"), *monthly).join(deal(history, *monthly), monthly).select(
         "NossoNumCNAB", *UNIT, "month", "due", "defaulted",
         F.least("unpaid", F.lit(MOST_UNPAID)).alias("owing"),
         F.when(F.col("billed") > 0, F.floor(PARTS * (F.col("unpaid") + F.col("late")) / F.col("billed"))).otherwise(-1).alias("trouble"))

@@ -44,7 +44,7 @@ def test_status_filter_is_pushed_to_the_invoice_scan(spark):
     assert "IsNotNull(Situacao)" in scan[0]
 
 
-@pytest.mark.parametrize("name", ["unit_summary_by_unit_identity"])
+@pytest.mark.parametrize("name", ["unit_summary_by_unit_identity", "default_risk_scores"])
 def test_rows_dealt_by_unit_take_more_tasks_as_tables_grow(spark, monkeypatch, name):
     monkeypatch.setattr(ledger, "LINES_PER_TASK", 1000)
     tasks = spark.read.parquet(f"{data_dir('sf0.01')}/contas.parquet").count() // 1000 + 1
