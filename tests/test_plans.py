@@ -52,6 +52,12 @@ def test_rows_dealt_by_unit_take_more_tasks_as_tables_grow(spark, monkeypatch, n
     assert set(re.findall(r"hashpartitioning\(IDCond#\d+L, NumLoja#\d+[^)]*, (\d+)\)", plan)) == {str(tasks)}
 
 
+def test_columns_that_follow_from_others_are_not_moved_into_report_order(spark, monkeypatch):
+    monkeypatch.setattr(ledger, "LINES_PER_TASK", 1000)
+    plan = plan_of(catalog.unit_statement(spark, data_dir("sf0.01")))
+    assert "AS DifValor" in plan and "AS DifValor" not in plan.split("rangepartitioning", 1)[1]
+
+
 def test_scans_read_only_needed_columns(spark):
     plan = plan_of(catalog.monthly_collections(spark, data_dir("sf0.01")))
     lojas = [line for line in plan.splitlines() if "lojas.parquet" in line and "FileScan" in line]
