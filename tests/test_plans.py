@@ -3,6 +3,7 @@ no nested-loop join over the invoice table."""
 
 from __future__ import annotations
 
+import dataclasses
 import re
 
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from condoledger.operators import ledger
 from condoledger.plans import catalog
 from tests.conftest import data_dir
+from tests.fixtures import golden_tables
 
 REPORTS = [
     "invoice_detail",
@@ -52,6 +54,19 @@ def test_rows_dealt_by_unit_take_more_tasks_as_tables_grow(spark, monkeypatch, n
     assert set(re.findall(r"hashpartitioning\(IDCond#\d+L, NumLoja#\d+[^)]*, (\d+)\)", plan)) == {str(tasks)}
 
 
+def test_scans_deal_rows_to_as_many_tasks_as_take_them_unsorted(spark, monkeypatch):
+    monkeypatch.setattr(ledger, "LINES_PER_TASK", 1)
+    lines = spark.range(450).selectExpr("string(id) NossoNumCNAB", "1L IDCond", "'101' NumLoja")
+    tables = dataclasses.replace(golden_tables(spark), contas=lines)
+
+    def dealt() -> set[str]:
+        return set(re.findall(r"hashpartitioning\(NossoNumCNAB#\d+, (\d+)\)", plan_of(ledger.billing_ledger(tables))))
+
+    assert dealt() == {"200"}
+    monkeypatch.setattr(ledger, "MOST_LINES_PER_TASK", 2)  # no task gets too many lines for that
+    assert dealt() == {"225"}
+
+
 def test_columns_that_follow_from_others_are_not_moved_into_report_order(spark, monkeypatch):
     monkeypatch.setattr(ledger, "LINES_PER_TASK", 1000)
     plan = plan_of(catalog.unit_statement(spark, data_dir("sf0.01")))
